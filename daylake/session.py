@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,12 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that must write intermediate state (work tables, stream checkpoints)
     keep it under this folder so every executor and a restarted driver see it.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session shares its local disk with every task.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="daylake-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
