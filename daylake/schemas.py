@@ -94,3 +94,6 @@ TERMINAL_STEP_STATES = ["FAILED", "CANCELLED", "INTERRUPTED", "COMPLETED"]
 
 # Environments a run may target (exact spelling).
 ENVIRONMENTS = ["dev", "hlg", "prd"]
+
+# The raw app event table: the export columns plus the load-date partition.
+APP_EVENT_TABLE_SCHEMA = T.StructType(APP_EVENT_SCHEMA.fields + [T.StructField(CSV_LOAD_DATE_COL, T.DateType())])
