@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def digits(c: Column) -> Column:
@@ -42,10 +38,10 @@ def flag_text(c: Column) -> Column:
     return F.when(t.isin("true", "1"), F.lit(True)).when(t.isin("false", "0"), F.lit(False))
 
 
-def _nfc_series(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: v if v is None or v.isascii() else unicodedata.normalize("NFC", v))
+# ICU ships with Spark for collations; its composing normaliser gives Unicode NFC.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-# Unicode NFC normalisation has no built-in Spark function; this Arrow-batched
-# UDF handles it, and ASCII values pass through untouched.
-nfc = F.pandas_udf(_nfc_series, T.StringType())
+def nfc(c: Column) -> Column:
+    """Unicode NFC form of a string, computed in the JVM; null stays null."""
+    return F.when(c.isNotNull(), F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), c, F.lit(False)))
