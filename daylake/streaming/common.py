@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,9 +20,38 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return r.parquet(path)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Process everything available now, in as many batches as the source allows, then stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start stateful queries on the RocksDB state store, which keeps state on local disk
+    instead of the executor heap; the session's own setting is restored afterwards. A
+    query keeps the store it was first started with, as recorded in its checkpoint."""
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
+
+
+def run_until_caught_up(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
+    """Process everything available now, in as many batches as the source allows, then stop.
+
+    Pass `spark` for stateful queries so that they run on the RocksDB state store.
+    """
+    def go():
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+    if spark is None:
+        go()
+    else:
+        with rocksdb_state(spark):
+            go()
