@@ -85,6 +85,16 @@ def late_events_report(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def event_name_variants(events: DataFrame) -> DataFrame:
+    """Per normalised event name: the raw spellings seen and rows of each, for mapping checks."""
+    return (events.groupBy(event_name(F.col("Event_Name")).alias("event_name"), F.col("Event_Name").alias("raw_name"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def run_event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_name_variants(_events(spark, tables_dir))
+
+
 def run_late_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_events_report(_events(spark, tables_dir))
 
@@ -206,24 +216,24 @@ def run_top_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def install_cohort_retention(events: DataFrame, offsets=(1, 7, 30)) -> DataFrame:
     """Devices per install day and how many are active 1, 7 and 30 days later.
 
-    Install day is the date of a device's smallest `Install_Time`. Activity is
-    reduced to distinct (device, day) pairs before joining, so a hot device
-    contributes at most one row per day.
+    Install day is the date of a device's smallest `Install_Time`. One scan
+    folds the rows to (device, event day) pairs with their smallest install
+    time; a hot device then holds at most one row per day, the per-device
+    window reuses that partitioning, and only the final per-cohort counts move.
     """
-    inst = (events.select("Device_ID", parse_iso_local(F.col("Install_Time"), allow_fraction=False).alias("it"))
-            .where(F.col("Device_ID").isNotNull() & F.col("it").isNotNull())
-            .groupBy("Device_ID").agg(F.to_date(F.min("it")).alias("cohort_day")))
-    active = _device_days(events).where(F.col("Device_ID").isNotNull()).distinct()
-    hits = (active.join(inst, "Device_ID")
-            .withColumn("k", F.datediff("event_day", "cohort_day"))
-            .where(F.col("k").isin(*offsets))
-            .groupBy("cohort_day")
-            .agg(*[F.count_distinct(F.when(F.col("k") == k, F.col("Device_ID"))).alias(f"active_d{k}")
-                   for k in offsets]))
-    sizes = inst.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("devices"))
-    return (sizes.join(hits, "cohort_day", "left")
-            .select("cohort_day", "devices",
-                    *[F.coalesce(F.col(f"active_d{k}"), F.lit(0)).alias(f"active_d{k}") for k in offsets]))
+    install = parse_iso_local(F.col("Install_Time"), allow_fraction=False)
+    day = F.to_date(parse_event_time(F.col("Event_Time")))
+    dd = (events.where(F.col("Device_ID").isNotNull())
+          .groupBy("Device_ID", day.alias("event_day")).agg(F.min(install).alias("_inst")))
+    per_device = Window.partitionBy("Device_ID")
+    flagged = (dd.withColumn("cohort_day", F.to_date(F.min("_inst").over(per_device)))
+               .where(F.col("cohort_day").isNotNull())
+               .withColumn("k", F.datediff("event_day", "cohort_day")))
+    devices = flagged.groupBy("Device_ID", "cohort_day").agg(
+        *[F.max((F.col("k") == k).cast("int")).alias(f"_d{k}") for k in offsets])
+    return devices.groupBy("cohort_day").agg(
+        F.count(F.lit(1)).alias("devices"),
+        *[F.coalesce(F.sum(f"_d{k}"), F.lit(0)).cast("long").alias(f"active_d{k}") for k in offsets])
 
 
 def run_install_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,6 +329,9 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ev_time - prev > INTERVAL 30 MINUT
 SELECT Device_ID, min(ev_time) AS session_start, max(ev_time) AS session_end, sum(n) AS events
 FROM s GROUP BY Device_ID, sid"""
 
+EVENT_NAME_VARIANTS_SQL = """SELECT nullif(lower(trim(Event_Name)), '') AS event_name, Event_Name AS raw_name, count(*) AS rows
+FROM app_events GROUP BY ALL"""
+
 TOP_DEVICES_SQL = """SELECT Device_ID, count(*) AS events,
   CAST(row_number() OVER (ORDER BY count(*) DESC, Device_ID) AS INTEGER) AS rank
 FROM app_events WHERE Device_ID IS NOT NULL GROUP BY Device_ID

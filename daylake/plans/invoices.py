@@ -74,6 +74,17 @@ def run_invoice_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoice_daily_totals(_invoices(spark, tables_dir))
 
 
+def invoice_status_daily(invoices: DataFrame) -> DataFrame:
+    """Latest invoice versions per store, issue day and status (trimmed, upper-cased)."""
+    v = latest_versions(invoices).withColumn("issue_day", issue_day())
+    return (v.groupBy("store_id", "issue_day", F.upper(F.trim(F.col("status"))).alias("status"))
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").alias("amount")))
+
+
+def run_invoice_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoice_status_daily(_invoices(spark, tables_dir))
+
+
 def items_total(items: Column | None = None) -> Column:
     """Sum of item totals in list order; null or empty lists give 0, null totals are skipped."""
     items = F.col("items") if items is None else items
@@ -235,6 +246,10 @@ FROM ({LATEST_INVOICE_VERSION_SQL}) WHERE upper(trim(status)) = 'AUTHORIZED'"""
 INVOICE_DAILY_TOTALS_SQL = f"""SELECT store_id, issue_day, count(*) AS invoices, sum(total_amount) AS gross,
   sum(coalesce(len(items), 0)) AS items FROM ({LATEST_AUTHORIZED_SQL}) GROUP BY ALL"""
 
+INVOICE_STATUS_DAILY_SQL = f"""SELECT store_id, try_strptime(substr(issued_at, 1, 10), '%Y-%m-%d')::DATE AS issue_day,
+  upper(trim(status)) AS status, count(*) AS invoices, sum(total_amount) AS amount
+FROM ({LATEST_INVOICE_VERSION_SQL}) GROUP BY ALL"""
+
 INVOICE_TOTAL_MISMATCH_SQL = """SELECT access_key, updated_at, DATA_ATUALIZACAO, total_amount, items_total,
   total_amount - (items_total - coalesce(discount_total, 0)) AS diff
 FROM (SELECT *, coalesce(list_sum(list_transform(items, lambda x: coalesce(x.total, 0.0))), 0.0) AS items_total,

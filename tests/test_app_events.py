@@ -17,6 +17,7 @@ CASES = [
     (ae.run_install_cohort_retention, ae.INSTALL_COHORT_RETENTION_SQL),
     (ae.run_partition_row_counts, ae.PARTITION_ROW_COUNTS_SQL),
     (ae.run_load_volume_anomaly, ae.LOAD_VOLUME_ANOMALY_SQL),
+    (ae.run_event_name_variants, ae.EVENT_NAME_VARIANTS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (inv.run_top_skus_by_revenue, inv.TOP_SKUS_BY_REVENUE_SQL),
     (inv.run_flatten_invoice_items, inv.FLATTEN_INVOICE_ITEMS_SQL),
     (inv.run_mask_invoice_pii, inv.MASK_INVOICE_PII_SQL),
+    (inv.run_invoice_status_daily, inv.INVOICE_STATUS_DAILY_SQL),
 ]
 
 
