@@ -68,12 +68,16 @@ def run_dedup_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Distinct events (load date dropped), with event time, day and name added."""
+    """Distinct events (load date dropped), with `_time`, `_day` and `_name` added.
+
+    The derived names differ from the export columns also when case is
+    ignored, as Spark resolves names.
+    """
     t = parse_event_time(F.col("Event_Time"))
     return (events.select(*APP_EVENT_COLUMNS).dropDuplicates(APP_EVENT_COLUMNS)
-            .withColumn("event_time", t)
-            .withColumn("event_day", F.to_date("event_time"))
-            .withColumn("event_name", event_name(F.col("Event_Name"))))
+            .withColumn("_time", t)
+            .withColumn("_day", F.to_date("_time"))
+            .withColumn("_name", event_name(F.col("Event_Name"))))
 
 
 def late_events_report(events: DataFrame) -> DataFrame:
@@ -101,8 +105,9 @@ def run_late_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events_daily_by_name(events: DataFrame) -> DataFrame:
     """Distinct events with an event time per event day and normalised name."""
-    return (distinct_events(events).where(F.col("event_time").isNotNull())
-            .groupBy("event_day", "event_name").agg(F.count(F.lit(1)).alias("events")))
+    return (distinct_events(events).where(F.col("_time").isNotNull())
+            .groupBy(F.col("_day").alias("event_day"), F.col("_name").alias("event_name"))
+            .agg(F.count(F.lit(1)).alias("events")))
 
 
 def run_events_daily_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,8 +145,8 @@ def event_revenue_daily(events: DataFrame) -> DataFrame:
     revenue = decimal_text(F.col("Event_Revenue"))
     currency = empty_as_null(F.upper(F.trim(F.col("Event_Revenue_Currency"))))
     return (distinct_events(events)
-            .where(F.col("event_time").isNotNull() & (F.col("event_name") == "purchase"))
-            .select("event_day", currency.alias("currency"), revenue.alias("revenue"))
+            .where(F.col("_time").isNotNull() & (F.col("_name") == "purchase"))
+            .select(F.col("_day").alias("event_day"), currency.alias("currency"), revenue.alias("revenue"))
             .where(F.col("revenue").isNotNull())
             .groupBy("event_day", "currency")
             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue")))
@@ -175,17 +180,22 @@ def device_sessions(events: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFram
     A device has at most one session per gap-length of time, so the second
     step's input per device is bounded by time, not by row count.
     """
-    ev = (distinct_events(events).where(F.col("event_time").isNotNull() & F.col("Device_ID").isNotNull())
-          .select("Device_ID", "event_time"))
-    per_time = (ev.groupBy("Device_ID", "event_time").agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("_piece", F.date_trunc("hour", F.col("event_time"))))
-    w = Window.partitionBy("Device_ID", "_piece").orderBy("event_time")
+    t = parse_event_time(F.col("Event_Time"))
+    ev = (events.select(*APP_EVENT_COLUMNS, t.alias("_t"))
+          .where(F.col("_t").isNotNull() & F.col("Device_ID").isNotNull())
+          .withColumn("_piece", F.date_trunc("hour", F.col("_t")))
+          .repartition("Device_ID", "_piece"))
+    # One shuffle on (device, hour): the dedup, the per-time counts and the
+    # first-stage window all run inside that partitioning.
+    per_time = (ev.dropDuplicates(APP_EVENT_COLUMNS + ["_piece"])
+                .groupBy("Device_ID", "_piece", "_t").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("Device_ID", "_piece").orderBy("_t")
     gap = F.expr(f"INTERVAL {gap_us} MICROSECONDS")
-    prev = F.lag("event_time").over(w)
-    pieces = (per_time.withColumn("_new", F.when(prev.isNull() | (F.col("event_time") > prev + gap), 1).otherwise(0))
+    prev = F.lag("_t").over(w)
+    pieces = (per_time.withColumn("_new", F.when(prev.isNull() | (F.col("_t") > prev + gap), 1).otherwise(0))
               .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy("Device_ID", "_piece", "_sid")
-              .agg(F.min("event_time").alias("s"), F.max("event_time").alias("e"), F.sum("n").alias("n")))
+              .agg(F.min("_t").alias("s"), F.max("_t").alias("e"), F.sum("n").alias("n")))
     w2 = Window.partitionBy("Device_ID").orderBy("s")
     prev_end = F.lag("e").over(w2)
     return (pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > prev_end + gap), 1).otherwise(0))
