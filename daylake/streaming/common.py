@@ -22,6 +22,8 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Commit only the changes of each batch instead of a full state snapshot.
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @contextmanager
@@ -29,15 +31,18 @@ def rocksdb_state(spark: SparkSession):
     """Start stateful queries on the RocksDB state store, which keeps state on local disk
     instead of the executor heap; the session's own setting is restored afterwards. A
     query keeps the store it was first started with, as recorded in its checkpoint."""
-    before = spark.conf.get(STATE_STORE_KEY, None)
-    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    settings = {STATE_STORE_KEY: ROCKSDB_STATE_STORE, CHANGELOG_KEY: "true"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE_KEY)
-        else:
-            spark.conf.set(STATE_STORE_KEY, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def run_until_caught_up(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
