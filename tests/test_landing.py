@@ -145,7 +145,6 @@ def test_ingest_lag_quantile_ranks(spark):
 def test_schema_union_reads_every_file(spark):
     d = data_dir("odd")
     row = ld.run_json_schema_union(spark, d).collect()[0]
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
     schema = T._parse_datatype_string(row.schema)
     assert isinstance(schema, T.StructType) and "access_key" in schema.fieldNames()
