@@ -44,7 +44,7 @@ def step_features(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
                     (F.col("state") == "FAILED").cast("double").alias("label")))
 
 
-def failure_pipeline() -> Pipeline:
+def failure_model_stages() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
@@ -54,7 +54,7 @@ def failure_pipeline() -> Pipeline:
 
 
 def train_failure_model(features: DataFrame) -> PipelineModel:
-    return failure_pipeline().fit(features.where(F.col("terminal")))
+    return failure_model_stages().fit(features.where(F.col("terminal")))
 
 
 def failure_probability(model: PipelineModel, features: DataFrame) -> DataFrame:

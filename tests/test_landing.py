@@ -5,7 +5,7 @@ import pytest
 
 from daylake.functions.dates import parse_iso_local
 from daylake.plans import landing as ld
-from tests import landing_reference as ref
+from tests import landing_bruteforce as ref
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
