@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daylake import storage
 from daylake.functions.dates import instant_micros
 from daylake.functions.text import digits, trim_lower
 from daylake.schemas import INVOICE_COLUMNS, JSON_LOAD_DATE_COL
@@ -209,22 +210,51 @@ def merge_into_trusted(trusted: DataFrame | None, incoming: DataFrame) -> DataFr
     return both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_invoices_trusted(spark: SparkSession, raw: DataFrame, trusted_path: str | None,
-                           out_path: str, load_dates) -> str:
-    """Merge the raw rows of `load_dates`, in ascending order, into the trusted table.
+TRUSTED_PART = "key_month"
 
-    Each load date is merged on its own and written as the next state of the
-    trusted table; `trusted_path` is the current state (None for an empty
-    table) and is never modified. Returns the location of the final state.
+
+def key_month(c: Column | None = None) -> Column:
+    """Issue year and month (yymm) held in digits 3-6 of a 44-digit invoice access key.
+
+    Every version of an invoice shares its key, so this is a stable partition
+    for the trusted table; keys of another shape go to partition `other`.
+    """
+    c = F.col("access_key") if c is None else c
+    return F.when(c.rlike(r"^\d{44}$"), F.substring(c, 3, 4)).otherwise(F.lit("other"))
+
+
+def merge_load_date(spark: SparkSession, raw_day: DataFrame, trusted_path: str, staging_path: str) -> None:
+    """Merge one load date's raw rows into the trusted table at `trusted_path`.
+
+    Only the key months present in the day's rows are read and replaced, so a
+    daily merge costs the size of the months it touches, not of the history.
+    The merged months are staged first, because a job cannot overwrite the
+    partitions it reads.
+    """
+    inc = raw_day.where(F.col("access_key").isNotNull()).withColumn(TRUSTED_PART, key_month())
+    months = [r[0] for r in inc.select(TRUSTED_PART).distinct().collect()]
+    if not months:
+        return
+    current = None
+    if storage.exists(spark, trusted_path):
+        current = spark.read.parquet(trusted_path).where(F.col(TRUSTED_PART).isin(*months)).drop(TRUSTED_PART)
+    merged = merge_into_trusted(current, inc.drop(TRUSTED_PART)).withColumn(TRUSTED_PART, key_month())
+    merged.write.mode("errorifexists").partitionBy(TRUSTED_PART).parquet(staging_path)
+    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(TRUSTED_PART).parquet(trusted_path))
+
+
+def merge_invoices_trusted(spark: SparkSession, raw: DataFrame, trusted_path: str, load_dates,
+                           work_path: str) -> DataFrame:
+    """Merge the raw rows of `load_dates` into the trusted table, one load date at a time, ascending.
+
+    Rerunning the merge of a load date leaves the table unchanged. Returns
+    the trusted table (without its partition column).
     """
-    current = trusted_path
     for i, d in enumerate(sorted(load_dates)):
-        prev = spark.read.parquet(current) if current else None
-        day = raw.where(F.col(LOAD_DATE) == F.lit(d))
-        nxt = f"{out_path.rstrip('/')}/state={i:05d}"
-        merge_into_trusted(prev, day).write.mode("errorifexists").parquet(nxt)
-        current = nxt
-    return current
+        merge_load_date(spark, raw.where(F.col(LOAD_DATE) == F.lit(d)), trusted_path,
+                        f"{work_path.rstrip('/')}/merge-{i:05d}")
+    return spark.read.parquet(trusted_path).drop(TRUSTED_PART)
 
 
 # DuckDB reference SQL over the raw tables as views.
@@ -290,8 +320,9 @@ def run_merge_invoices_trusted(spark: SparkSession, tables_dir: str) -> DataFram
 
     A catch-up run merges all load dates in one pass, which gives the table
     that merging them one at a time in ascending order gives; daily runs call
-    `merge_invoices_trusted` with one load date.
+    `merge_load_date`. The table is partitioned by the access key's month.
     """
     out = work_dir(spark, "trusted-invoices")
-    merge_into_trusted(None, _invoices(spark, tables_dir)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    (merge_into_trusted(None, _invoices(spark, tables_dir)).withColumn(TRUSTED_PART, key_month())
+     .write.mode("errorifexists").partitionBy(TRUSTED_PART).parquet(out))
+    return spark.read.parquet(out).drop(TRUSTED_PART)

@@ -34,12 +34,11 @@ def test_merge_matches_latest_versions(spark):
 def test_merge_bulk_equals_one_day_at_a_time_and_remerge_is_noop(spark, scratch):
     raw = spark.read.parquet(f"{data_dir('odd')}/invoice_docs.parquet")
     dates = sorted(r[0] for r in raw.select("DATA_ATUALIZACAO").distinct().collect())
-    one_by_one = inv.merge_invoices_trusted(spark, raw, None, f"{scratch}/a", dates)
-    bulk = inv.merge_into_trusted(None, raw)
-    again = inv.merge_invoices_trusted(spark, raw, one_by_one, f"{scratch}/b", dates[len(dates) // 2:][:1])
-    a = sorted(map(str, spark.read.parquet(one_by_one).collect()))
-    assert a == sorted(map(str, bulk.collect()))
-    assert a == sorted(map(str, spark.read.parquet(again).collect()))
+    one_by_one = inv.merge_invoices_trusted(spark, raw, f"{scratch}/trusted", dates, f"{scratch}/work")
+    a = sorted(map(str, one_by_one.collect()))
+    assert a == sorted(map(str, inv.merge_into_trusted(None, raw).collect()))
+    again = inv.merge_invoices_trusted(spark, raw, f"{scratch}/trusted", dates[len(dates) // 2:][:1], f"{scratch}/work2")
+    assert a == sorted(map(str, again.collect()))
 
 
 def test_quantile_ranks_within_one_percent(spark):
