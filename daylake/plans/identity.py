@@ -37,18 +37,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     """(node, label) with label the smallest node of the node's component.
 
     Every round, each node takes the smallest label among itself and its
-    neighbours, until no label changes. The minimum combines partially before
-    the shuffle, so a node with a huge degree does not collect its links in
-    one task. Labels are checkpointed each round to keep the plan short.
+    neighbours, then jumps to its label's label (labels are nodes of the same
+    component, so the jump never leaves it); the jump makes chains converge
+    in about logarithmically many rounds instead of one round per link. The
+    minimum combines partially before the shuffle, so a node with a huge
+    degree does not collect its links in one task. Rounds stop when no label
+    changes; labels are checkpointed each round to keep the plan short.
     """
     edges = edges.checkpoint()
     labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         msgs = (edges.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
                 .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("cand")))
-        new = (labels.join(msgs, "node", "left")
-               .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                       (F.coalesce(F.col("cand"), F.col("label")) < F.col("label")).alias("_changed"))
+        step = (labels.join(msgs, "node", "left")
+                .select("node", "label", F.least("label", F.coalesce("cand", "label")).alias("_l")))
+        jumped = (step.join(step.select(F.col("node").alias("_l"), F.col("_l").alias("_ll")), "_l", "left")
+                  .select("node", "label", F.least("_l", F.coalesce("_ll", "_l")).alias("_new")))
+        new = (jumped.select("node", F.col("_new").alias("label"), (F.col("_new") < F.col("label")).alias("_changed"))
                .checkpoint())
         changed = new.where("_changed").limit(1).count()
         labels = new.drop("_changed")

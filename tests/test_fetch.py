@@ -40,3 +40,10 @@ def test_second_run_fetches_nothing_already_landed(spark):
     pretend_landed = due.select("dataset", F.col("load_date").alias("export_date"))
     from daylake.operators.requests import filter_unlanded
     assert filter_unlanded(due, landed.select("dataset", "export_date").unionByName(pretend_landed)).count() == 0
+
+
+def test_raise_mode_fails_the_job(spark):
+    import pytest
+    req = spark.createDataFrame([(1, "http://host.invalid/x")], "id long, api_url string")
+    with pytest.raises(Exception):
+        fetch_urls(req, timeout_s=5, on_error="raise").collect()

@@ -47,3 +47,19 @@ def test_components_match_union_find(spark, scale):
     expected = _union_find(rows)
     got = {r.Device_ID: (r.group_id, r.group_devices) for r in run_device_identity_graph(spark, d).collect()}
     assert got == expected
+
+
+def test_long_chain_converges_to_its_smallest_device(spark):
+    from daylake.plans.identity import device_identity_graph
+    from daylake.schemas import APP_EVENT_COLUMNS
+    import datetime as dt
+    # made-up ids: devices d000..d199 linked in a chain through shared advertising ids
+    rows = []
+    for i in range(200):
+        for adid in (f"a{i}", f"a{i + 1}"):
+            r = {c: None for c in APP_EVENT_COLUMNS}
+            r.update(Device_ID=f"d{199 - i:03d}", Advertising_ID=adid)
+            rows.append(tuple(r[c] for c in APP_EVENT_COLUMNS) + (dt.date(2024, 3, 1),))
+    schema = ", ".join(f"{c} string" for c in APP_EVENT_COLUMNS) + ", data_atualizacao date"
+    got = {r.Device_ID: (r.group_id, r.group_devices) for r in device_identity_graph(spark.createDataFrame(rows, schema)).collect()}
+    assert len(got) == 200 and set(got.values()) == {("d000", 200)}
