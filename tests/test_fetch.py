@@ -24,6 +24,7 @@ def test_fetch_file_urls_round_trip(spark, scratch):
 
 
 def test_file_urls_need_permission_and_errors_are_recorded(spark):
+    # made-up requests; the token in the last URL is fake
     req = spark.createDataFrame([(1, "file:///etc/hostname"), (2, None), (3, "http://host.invalid/x?token=s3cret")],
                                 "id long, api_url string")
     got = {r.id: r for r in fetch_urls(req, timeout_s=5).collect()}

@@ -8,6 +8,7 @@ from daylake.schemas import APP_EVENT_HEADER, APP_EVENT_SCHEMA
 
 
 def _land(root, day, name, text):
+    """Write a made-up export file into the day's landing folder."""
     folder = os.path.join(root, f"{day:%Y%m%d}")
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
