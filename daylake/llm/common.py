@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,11 @@ def tasks(spark: SparkSession) -> int:
 def bind(value: Column, use) -> Column:
     """Evaluate `value` once per row and hand it to `use`, also inside nested lambdas."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def shipped(spark: SparkSession, file: str) -> str:
+    """Hand a file to all executors; returns its name, for `SparkFiles.get`."""
+    name = os.path.basename(file)
+    if name not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
+        spark.sparkContext.addFile(file)
+    return name
