@@ -32,11 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daylake.llm.common import shipped
 from daylake.session import read_table
 
 SPACE = "▁"  # stands for a space in pieces
-CACHED_UNITS = 400_000
-BATCH_CHARS = 4_000_000
+OUTSIDE, NONE = 0, -1
+CACHED_UNITS = 250_000
+KNOWN_PAIRS = 600_000
+BATCH_CHARS = 2_000_000
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
@@ -46,6 +49,8 @@ class PieceEncoder:
     def __init__(self, model_file: str):
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         sp, n = self.library, self.library.vocab_size()
+        if sp.unk_id() != OUTSIDE:
+            raise ValueError("the unknown piece must have id 0")
         plain = [i for i in range(n) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         self.ids = {sp.id_to_piece(i): i for i in plain}
         self.scores = {sp.id_to_piece(i): sp.get_score(i) for i in plain}
@@ -54,15 +59,22 @@ class PieceEncoder:
         if inner:
             raise ValueError(f"pieces that span words or lines are not supported: {inner[:3]}")
         self.line_end = array("i", [self.byte_ids[10]]).tobytes()
+        lone = {c for p in self.ids for c in p} - self.ids.keys()
+        if lone:
+            raise ValueError(f"characters that are no pieces of their own are not supported: {sorted(lone)[:3]}")
+        # others never come out of merging
+        found = {p: i for p, i in self.ids.items() if len(p) == 1 or self._merge(p) == [p]}
         self.pieces = ahocorasick.Automaton()
-        for p in self.ids:
-            if len(p) == 1 or self._merge(p) == [p]:  # others never come out of merging
-                self.pieces.add_word(p, len(p))
+        for p, i in found.items():
+            self.pieces.add_word(p, i)
         self.pieces.make_automaton()
-        #: length of the next shorter piece that a piece starts with
-        self.shorter = {p: k for p in self.pieces.keys()
-                        if (k := next((k for k in range(len(p) - 1, 0, -1) if p[:k] in self.pieces), 0))}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        #: by id, the piece's text and length and the id of the next shorter piece it starts with, or NONE;
+        #: id OUTSIDE stands for a character outside the vocabulary
+        self.texts, self.lengths, self.shorter = [""] * n, [1] * n, [NONE] * n
+        for p, i in found.items():
+            self.texts[i], self.lengths[i] = p, len(p)
+            self.shorter[i] = next((found[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in found), NONE)
+        self.compatible: dict[int, bool] = {}
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -92,54 +104,53 @@ class PieceEncoder:
                 heappush(queue, p)
         return [p for p in parts if p is not None]
 
-    def _fits(self, a: str, b: str) -> bool:
-        known = self.compatible.get((a, b))
-        if known is None:
-            if len(self.compatible) >= CACHED_UNITS:
-                self.compatible.clear()
-            known = self.compatible[a, b] = self._merge(a + b) == [a, b]
-        return known
-
-    def segment(self, unit: str) -> list[str]:
-        """The pieces of one unit."""
-        if unit.startswith(SPACE * 2):
-            # Runs of spaces merge at equal scores, where neighbours alone do not settle the order.
-            return self._merge(unit)
+    def _fits(self, a: int, b: int) -> bool:
+        """Whether merging the characters of both pieces from scratch gives the two again."""
+        if a == OUTSIDE or b == OUTSIDE:
+            return True
+        if len(self.compatible) >= KNOWN_PAIRS:
+            self.compatible.clear()
+        pair = [self.texts[a], self.texts[b]]
+        fits = self.compatible[a << 32 | b] = self._merge("".join(pair)) == pair
+        return fits
+
+    def segment(self, unit: str) -> list[int]:
+        """The ids of one unit's pieces."""
         n = len(unit)
-        longest = [1] * n  # a character outside the vocabulary stands alone
-        for end, length in self.pieces.iter(unit):
-            longest[end - length] = length  # the entry before a piece's start; ends ascend, so the longest stays
-        known, shorter = self.compatible, self.shorter
-        out: list[str] = []
-        failed, at, length, last = 0, 0, longest[-1], None
+        longest = [OUTSIDE] * n
+        lengths, shorter, known = self.lengths, self.shorter, self.compatible
+        for end, i in self.pieces.iter(unit):
+            longest[end - lengths[i]] = i  # the entry before a piece's start; ends ascend, so the longest stays
+        out: list[int] = []
+        failed, at, i, last = 0, 0, longest[-1], NONE
         while at < n:
-            while length:
-                end = at + length
-                piece = unit[at:end]
-                if not failed >> end & 1:
-                    if last is None or ((fits := known.get((last, piece))) is None and self._fits(last, piece)) or fits:
+            while i != NONE:
+                if not failed or not failed >> at + lengths[i] & 1:
+                    if last == NONE or known.get(last << 32 | i) or last << 32 | i not in known and self._fits(last, i):
                         break
-                length = shorter.get(piece, 0)
-            if length:
-                out.append(piece)
-                last, at = piece, end
-                length = longest[at - 1] if at < n else 0
+                i = shorter[i]
+            if i != NONE:
+                out.append(i)
+                last = i
+                at += lengths[i]
+                i = longest[at - 1]
             else:
                 failed |= 1 << at
-                dropped = out.pop()
-                at -= len(dropped)
-                last, length = out[-1] if out else None, shorter.get(dropped, 0)
+                i = out.pop()
+                at -= lengths[i]
+                last, i = out[-1] if out else NONE, shorter[i]
         return out
 
     def _unit_ids(self, unit: str) -> bytes:
         found = self.older.get(unit)
         if found is None:
-            ids: list[int] = []
-            for piece in self.segment(unit):
-                if (i := self.ids.get(piece)) is None:
-                    ids += [self.byte_ids[b] for b in piece.encode()]
-                else:
-                    ids.append(i)
+            if unit.startswith(SPACE * 2):
+                # Runs of spaces merge at equal scores, where neighbours alone do not settle the order.
+                ids = [self.ids.get(p, OUTSIDE) for p in self._merge(unit)]
+            else:
+                ids = self.segment(unit)
+            if OUTSIDE in ids:
+                ids = self._with_bytes(unit, ids)
             found = array("i", ids).tobytes()
         if len(self.cache) >= CACHED_UNITS:  # units not met for a while go
             self.older, self.cache = self.cache, {}
@@ -147,6 +158,14 @@ class PieceEncoder:
             self.cache[unit] = found
         return found
 
+    def _with_bytes(self, unit: str, ids: list[int]) -> list[int]:
+        """Spell the characters outside the vocabulary as bytes."""
+        out, at = [], 0
+        for i in ids:
+            out += [self.byte_ids[b] for b in unit[at].encode()] if i == OUTSIDE else [i]
+            at += self.lengths[i]
+        return out
+
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
@@ -179,14 +198,6 @@ def _encoder(name: str) -> PieceEncoder:
     return _encoders[name]
 
 
-def _ship(spark: SparkSession, model_file: str) -> str:
-    """Hand the model file to all executors; returns the name it has there."""
-    name = os.path.basename(model_file)
-    if name not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
-        spark.sparkContext.addFile(model_file)
-    return name
-
-
 def _in_slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch where the running size passes a multiple of `most`; a longer row stays whole."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
@@ -217,7 +228,7 @@ def _map_column(df: DataFrame, source: str, target: str, kind: T.DataType, conve
 
 def encode_texts(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the piece ids of a text column as array<int>."""
-    name = _ship(df.sparkSession, model_file)
+    name = shipped(df.sparkSession, model_file)
 
     def convert(texts: pa.Array) -> pa.Array:
         encode = _encoder(name).encode
@@ -230,7 +241,7 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text", ids: str =
 
 def decode_ids(df: DataFrame, model_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that an array of piece ids stands for; null ids give an empty text."""
-    name = _ship(df.sparkSession, model_file)
+    name = shipped(df.sparkSession, model_file)
 
     def convert(lists: pa.Array) -> pa.Array:
         decode = _encoder(name).library.decode
