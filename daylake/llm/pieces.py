@@ -74,6 +74,7 @@ class PieceEncoder:
         for p, i in found.items():
             self.texts[i], self.lengths[i] = p, len(p)
             self.shorter[i] = next((found[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in found), NONE)
+        self.adjacent = {p[k:k + 2] for p in self.ids for k in range(len(p) - 1)}
         self.compatible: dict[int, bool] = {}
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -144,6 +145,12 @@ class PieceEncoder:
     def _unit_ids(self, unit: str) -> bytes:
         found = self.older.get(unit)
         if found is None:
+            if len(unit) > 2 and unit[-2:] not in self.adjacent:
+                # No piece holds the last two characters in a row, so the last one stands alone.
+                head, tail = unit[:-1], unit[-1]
+                found = (self.cache.get(head) or self._unit_ids(head)) + (self.cache.get(tail) or self._unit_ids(tail))
+                self.cache[unit] = found
+                return found
             if unit.startswith(SPACE * 2):
                 # Runs of spaces merge at equal scores, where neighbours alone do not settle the order.
                 ids = [self.ids.get(p, OUTSIDE) for p in self._merge(unit)]

@@ -31,7 +31,7 @@ from daylake.llm.common import shipped, tasks
 from daylake.session import read_table, work_dir
 
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 SLICE_BYTES = 2_000_000
 LENGTH_OF = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1  # by control byte, four lengths
 MASK_OF = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -77,6 +77,19 @@ def decode(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return np.lib.stride_tricks.sliding_window_view(padded, 4)[starts].view("<u4")[:, 0] & MASK_OF[length]
 
 
+def _parted(word: bytes) -> tuple[bytes, bytes]:
+    """A word of letters in lower case, and the comma or full stop after it; other words whole.
+
+    The tokenizer lowers case and parts letters from marks itself, so this only
+    lets more words share a cache entry.
+    """
+    text = word.decode()
+    core, mark = (text[:-1], word[-1:]) if text[-1] in ",." and len(text) > 1 else (text, b"")
+    if core.isalpha() and "\u03a3" not in core:  # a final capital sigma has a lower case of its own
+        return core.lower().encode(), mark
+    return word, b""
+
+
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space and never joins across it."""
 
@@ -90,15 +103,26 @@ class WordTokenizer:
         """Put the ids of new words into the cache."""
         if len(self.cache) >= CACHED_WORDS:
             self.older, self.cache = self.cache, {}
-        cache, fresh = self.cache, []
+        cache, older = self.cache, self.older
+        cores: dict[bytes, tuple[bytes, bytes]] = {}
+        fresh: set[bytes] = set()
         for w in words:
-            if (ids := self.older.get(w)) is None:
-                fresh.append(w)
+            if (ids := older.get(w)) is not None:
+                cache[w] = ids
+                continue
+            parts = cores[w] = _parted(w)
+            fresh.update(p for p in parts if p and p not in cache)
+        fresh_list = []
+        for w in fresh:
+            if (ids := older.get(w)) is None:
+                fresh_list.append(w)
             else:
                 cache[w] = ids
-        found = self.library.encode_batch([w.decode() for w in fresh], add_special_tokens=False)
-        for w, e in zip(fresh, found):
+        found = self.library.encode_batch([w.decode() for w in fresh_list], add_special_tokens=False)
+        for w, e in zip(fresh_list, found):
             cache[w] = np.array(e.ids, self.dtype).tobytes()
+        for w, (core, mark) in cores.items():
+            cache[w] = cache[core] + cache[mark] if mark else cache[core]
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         words = [(t or b"").split() for t in texts]
