@@ -145,7 +145,7 @@ class PieceEncoder:
     def _unit_ids(self, unit: str) -> bytes:
         found = self.older.get(unit)
         if found is None:
-            if len(unit) > 2 and unit[-2:] not in self.adjacent:
+            if 2 < len(unit) < 100 and unit[-2:] not in self.adjacent:
                 # No piece holds the last two characters in a row, so the last one stands alone.
                 head, tail = unit[:-1], unit[-1]
                 found = (self.cache.get(head) or self._unit_ids(head)) + (self.cache.get(tail) or self._unit_ids(tail))
