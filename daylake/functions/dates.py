@@ -14,14 +14,15 @@ _US_PER_DAY = 86_400_000_000
 _US_PER_SEC = 1_000_000
 
 # Run dates are day/month/year: one or two digit day and month, four digit year.
-DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+# \z ends every pattern, since $ would also match before a final line end.
+DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 # Event times: yyyy-MM-dd HH:mm:ss with an optional 1-6 digit fraction ...
-ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?\z"
 # ... or dd/MM/yyyy HH:mm.
-DMY_HM_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
-# ISO local date-time with an optional offset, as in invoice update times.
+DMY_HM_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
+# ISO local date-time, seconds optional, with an optional offset, as in invoice update times.
 ISO_INSTANT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$")
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?\z")
 
 
 def _int(c: Column) -> Column:
@@ -115,7 +116,7 @@ def instant_micros(c: Column, default_offset_minutes: int = -180) -> Column:
     p = ISO_INSTANT_PATTERN
     y, mo, d, h, mi, s, frac, off = (_grp(c, p, i) for i in range(1, 9))
     date = _checked_date(_int(y), _int(mo), _int(d))
-    h, mi, s = _int(h), _int(mi), _int(s)
+    h, mi, s = _int(h), _int(mi), F.coalesce(_int(s), F.lit(0))
     frac_us = F.when(F.length(frac) > 0, _int(F.substring(F.rpad(F.substring(frac, 2, 9), 6, "0"), 1, 6))) \
         .otherwise(F.lit(0))
     off_digits = F.regexp_replace(off, ":", "")

@@ -33,7 +33,7 @@ def identity_edges(events: DataFrame) -> DataFrame:
     return both.unionByName(selfs).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node of the node's component.
 
     Every round, each node takes the smallest label among itself and its
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     """
     edges = edges.checkpoint()
     labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         msgs = (edges.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
                 .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("cand")))
         step = (labels.join(msgs, "node", "left")
@@ -59,7 +59,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = new.drop("_changed")
         if not changed:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def device_identity_graph(events: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from daylake.functions.dates import parse_iso_local
 from daylake.operators.transforms import clean_payload, clean_text
 from daylake.schemas import APP_EVENT_COLUMNS, APP_EVENT_HEADER, APP_EVENT_SCHEMA, INVOICE_SCHEMA
 from daylake.session import read_table, work_dir
-from daylake.sources.csv import csv_records, parse_csv_bodies, parse_csv_record
+from daylake.sources.csv import csv_records, field_count, parse_csv_bodies, parse_csv_record
 from daylake.sources.json import body_problem, parse_json_bodies, readable
 from daylake.sources.landed import current_landings, is_utf8, raw_text, text_replacing_invalid
 
@@ -97,20 +97,13 @@ def run_csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_header_check(_landed(spark, tables_dir))
 
 
-def field_count(record):
-    """Number of fields of a CSV record: commas outside quotes, plus one."""
-    parts = F.split(record, '"', -1)
-    commas = F.transform(parts, lambda p, i: F.when(i % 2 == 0, F.size(F.split(p, ",", -1)) - 1).otherwise(0))
-    return F.aggregate(commas, F.lit(0), lambda a, x: a + x) + 1
-
-
 def csv_record_reasons(landed: DataFrame, dataset: str = CSV_DATASET) -> DataFrame:
     """Every record of the current CSV files with its record number, fields and first failing check."""
     cur = current_landings(landed.where(F.col("dataset") == dataset))
     recs = cur.select("file_id", "export_date",
                       F.posexplode(csv_records(text_replacing_invalid(F.col("body")))).alias("_pos", "_rec"))
     parsed = recs.select("file_id", "export_date", (F.col("_pos") + 1).cast("long").alias("record_no"),
-                         field_count(F.col("_rec")).alias("_n"),
+                         field_count(F.col("_rec")).alias("_n"), F.col("_rec").alias("record"),
                          parse_csv_record(F.col("_rec"), APP_EVENT_SCHEMA).alias("r"))
     lat = F.lower(F.trim(F.col("r.Is_LAT")))
     reason = (F.when(F.col("_n") != len(APP_EVENT_COLUMNS), "field_count")
@@ -121,7 +114,9 @@ def csv_record_reasons(landed: DataFrame, dataset: str = CSV_DATASET) -> DataFra
 
 def csv_row_validation(spark: SparkSession, landed: DataFrame, valid_path: str, quarantine_path: str,
                        dataset: str = CSV_DATASET) -> DataFrame:
-    """Write valid records and quarantined (file_id, record_no, reason) rows; return the quarantine.
+    """Write valid records and quarantined records with their text and reason.
+
+    Returns file_id, record_no and reason of the quarantine.
 
     Both outputs come from one parse, cached by a checkpoint in the shared
     folder so the bodies are not parsed twice.
@@ -130,9 +125,9 @@ def csv_row_validation(spark: SparkSession, landed: DataFrame, valid_path: str,
     (checked.where(F.col("reason").isNull())
      .select("r.*", F.col("export_date").alias("data_atualizacao"))
      .write.mode("errorifexists").partitionBy("data_atualizacao").parquet(valid_path))
-    (checked.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason")
+    (checked.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason", "record")
      .write.mode("errorifexists").parquet(quarantine_path))
-    return spark.read.parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path).select("file_id", "record_no", "reason")
 
 
 def run_csv_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
