@@ -10,9 +10,12 @@ shingle's count is skipped. So frequent shingles cost a logarithm of their
 count, and two registers agree with exactly the probability of the index.
 
 Signatures are cut into bands. Documents that share a band are candidates and
-are compared exactly, each with the smallest doc_id in its band; where that
-leaves a band in several groups, the documents outside its largest group are
-compared with all others of the band. Links join documents into classes.
+are compared exactly, each with the smallest doc_id in its band. Where that
+leaves a band in several groups, documents of different groups are compared
+again: each with a second leader, and with its neighbour when the band is
+sorted by the next band's hash, which puts the most similar texts side by side.
+So the comparisons grow with the number of documents, not with the square of a
+group. Links join documents into classes.
 
 A text of one to four words has one shingle, all its words. Null and empty texts
 are alike only to each other. Every doc_id must occur once; other columns are
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.llm.common import SHINGLE_WORDS, stored
@@ -133,8 +136,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     # Equal texts share every band, so the smallest id stands for all of them.
     copies = stored(keyed.join(keyed.groupBy("key").agg(F.min("id").alias("same")), "key").select("id", "same"),
                     "equal-texts")
-    bands = stored(_bands(docs).join(copies.where("id = same"), "id").select("id", F.explode("bands").alias("band")),
-                   "bands")
+    # Each band comes with the hash of the next one, the last with the first.
+    following = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
+    bands = stored(_bands(docs).join(copies.where("id = same"), "id")
+                   .select("id", F.inline(F.arrays_zip(F.col("bands").alias("band"), following.alias("following")))), "bands")
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(bands.join(shared.select("band", "first"), "band"), "shared-bands")
     texts = stored(docs.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
@@ -144,16 +149,14 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     links = stored(_verified(pairs, texts, threshold), "first-links")
     groups = connected_components(links)
 
-    # Bands that still hold several groups: compare what is outside the largest group with the rest.
-    now = stored(members.select("band", "id").join(groups, "id", "left")
-                 .select("band", "id", F.coalesce("component", "id").alias("component")), "grouped-bands")
-    largest = (now.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                    F.count(F.lit(1)).alias("groups")).where("groups > 1").select("band", "largest"))
-    outside = now.join(largest, "band").where("component <> largest").select(
-        "band", F.col("id").alias("x"), F.col("component").alias("own"))
-    rest = (now.join(outside, "band").where("component <> own")
-            .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+    now = members.join(groups, "id", "left").select("band", "id", "following", F.coalesce("component", "id").alias("component"))
+    split = (now.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                     F.min_by(F.struct("id", "component"), F.xxhash64("id", "band")).alias("leader"))
+             .where("x < y").select("band", "leader"))
+    now = stored(now.join(split, "band"), "grouped-bands")
+    beside = F.lag(F.struct("id", "component")).over(Window.partitionBy("band").orderBy("following", "id"))
+    rest = (now.withColumn("beside", beside).withColumn("other", F.explode(F.array("leader", "beside"))).where("other.component <> component")
+            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     more = stored(_verified(stored(rest, "further-pairs"), texts, threshold), "further-links")
     if not more.isEmpty():
