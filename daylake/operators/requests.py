@@ -61,6 +61,23 @@ def run_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_table(spark, tables_dir, "dataset_catalog"))
 
 
+def request_payloads(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The extraction request of each run that can start, as its job sends it: run_id, bucket, payload.
+
+    The payload is compact JSON text with file_path, api_url and bucket. The
+    bucket is the host part of the table's URI; document-store datasets have no
+    export URL and so no request.
+    """
+    requests = build_requests(runs, catalog.where(F.col("url_template").isNotNull()))
+    bucket = F.coalesce(F.get(F.split(F.col("table_path"), "/"), F.lit(2)), F.lit(""))
+    body = F.struct(F.col("landing_key").alias("file_path"), "api_url", "bucket")
+    return requests.withColumn("bucket", bucket).select("run_id", "bucket", F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"))
+
+
+def run_request_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_payloads(read_table(spark, tables_dir, "run_params"), read_table(spark, tables_dir, "dataset_catalog"))
+
+
 def landing_key(dataset: Column, load_date: Column) -> Column:
     return F.concat(F.lit("landing/"), dataset, F.lit("/"), F.date_format(load_date, "yyyyMMdd"), F.lit("/"))
 
@@ -114,3 +131,8 @@ FROM (SELECT DISTINCT dataset, CAST(try_strptime(run_date, '%d/%m/%Y') AS DATE)
       WHERE regexp_full_match(run_date, '\d{1,2}/\d{1,2}/\d{4}')) r
 WHERE load_date IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM export_files e WHERE e.dataset = r.dataset AND e.export_date = r.load_date)"""
+
+
+REQUEST_PAYLOADS_SQL = f"""SELECT run_id, bucket,
+  '{{"file_path":' || to_json(landing_key) || ',"api_url":' || to_json(api_url) || ',"bucket":' || to_json(bucket) || '}}' AS payload
+FROM (SELECT *, split_part(table_path, '/', 3) AS bucket FROM ({BUILD_REQUESTS_SQL})) WHERE api_url IS NOT NULL"""

@@ -217,10 +217,11 @@ def key_month(c: Column | None = None) -> Column:
     """Issue year and month (yymm) held in digits 3-6 of a 44-digit invoice access key.
 
     Every version of an invoice shares its key, so this is a stable partition
-    for the trusted table; keys of another shape go to partition `other`.
+    for the trusted table; keys of another shape go to partition `other`. The
+    leading letter makes readers take the partition value as text.
     """
     c = F.col("access_key") if c is None else c
-    return F.when(c.rlike(r"^\d{44}$"), F.substring(c, 3, 4)).otherwise(F.lit("other"))
+    return F.when(c.rlike(r"^\d{44}\z"), F.concat(F.lit("m"), F.substring(c, 3, 4))).otherwise(F.lit("other"))
 
 
 def merge_load_date(spark: SparkSession, raw_day: DataFrame, trusted_path: str, staging_path: str) -> None:
@@ -244,6 +245,29 @@ def merge_load_date(spark: SparkSession, raw_day: DataFrame, trusted_path: str,
      .partitionBy(TRUSTED_PART).parquet(trusted_path))
 
 
+def merge_changes(trusted: DataFrame, raw_day: DataFrame) -> DataFrame:
+    """The keys that merging a load date inserts into or replaces in the trusted table: access_key, action."""
+    new = (raw_day.where(F.col("access_key").isNotNull()).groupBy("access_key")
+           .agg(F.max(update_instant()).alias("new")))
+    old = trusted.select("access_key", update_instant().alias("old"), F.lit(True).alias("stored"))
+    action = (F.when(F.col("stored").isNull(), "inserted")
+              .when(F.col("old").isNull() | (F.col("new") >= F.col("old")), "replaced"))
+    return new.join(old, "access_key", "left").select("access_key", action.alias("action")).where("action IS NOT NULL")
+
+
+def merge_invoices_trusted_daily(spark: SparkSession, raw_day: DataFrame, trusted_path: str, work_path: str) -> DataFrame:
+    """Merge one load date into the stored trusted table; returns the keys it inserted or replaced.
+
+    The changes are written before the merge, because they compare the day
+    with the table as it was.
+    """
+    months = [r[0] for r in raw_day.where(F.col("access_key").isNotNull()).select(key_month()).distinct().collect()]
+    touched = spark.read.parquet(trusted_path).where(F.col(TRUSTED_PART).isin(*months))
+    merge_changes(touched, raw_day).write.mode("errorifexists").parquet(f"{work_path}/changes")
+    merge_load_date(spark, raw_day, trusted_path, f"{work_path}/merged")
+    return spark.read.parquet(f"{work_path}/changes")
+
+
 def merge_invoices_trusted(spark: SparkSession, raw: DataFrame, trusted_path: str, load_dates,
                            work_path: str) -> DataFrame:
     """Merge the raw rows of `load_dates` into the trusted table, one load date at a time, ascending.
@@ -326,3 +350,21 @@ def run_merge_invoices_trusted(spark: SparkSession, tables_dir: str) -> DataFram
     (merge_into_trusted(None, _invoices(spark, tables_dir)).withColumn(TRUSTED_PART, key_month())
      .write.mode("errorifexists").partitionBy(TRUSTED_PART).parquet(out))
     return spark.read.parquet(out).drop(TRUSTED_PART)
+
+
+def run_merge_invoices_trusted_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the trusted table of all earlier load dates, then merge the latest one into it."""
+    raw, root = _invoices(spark, tables_dir), work_dir(spark, "trusted-invoices-daily")
+    latest = F.lit(raw.agg(F.max(LOAD_DATE)).collect()[0][0]).cast("date")
+    (merge_into_trusted(None, raw.where(F.col(LOAD_DATE) < latest)).withColumn(TRUSTED_PART, key_month())
+     .write.mode("errorifexists").partitionBy(TRUSTED_PART).parquet(f"{root}/trusted"))
+    return merge_invoices_trusted_daily(spark, raw.where(F.col(LOAD_DATE) == latest), f"{root}/trusted", root)
+
+
+MERGE_INVOICES_TRUSTED_DAILY_SQL = f"""WITH v AS (SELECT access_key, DATA_ATUALIZACAO AS d, {UPDATE_INSTANT_SQL} AS u
+    FROM invoice_docs WHERE access_key IS NOT NULL),
+  l AS (SELECT max(DATA_ATUALIZACAO) AS d FROM invoice_docs),
+  new AS (SELECT access_key, max(u) AS u FROM v WHERE d = (SELECT d FROM l) GROUP BY ALL),
+  old AS (SELECT access_key, max(u) AS u FROM v WHERE d < (SELECT d FROM l) GROUP BY ALL)
+SELECT new.access_key, CASE WHEN old.access_key IS NULL THEN 'inserted' ELSE 'replaced' END AS action
+FROM new LEFT JOIN old USING (access_key) WHERE old.u IS NULL OR new.u >= old.u"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.functions.dates import parse_iso_local
+from daylake.operators.steps import exact_quantiles
 from daylake.operators.transforms import clean_payload, clean_text
 from daylake.schemas import APP_EVENT_COLUMNS, APP_EVENT_HEADER, APP_EVENT_SCHEMA, INVOICE_SCHEMA
 from daylake.session import read_table, work_dir
@@ -135,6 +136,37 @@ def run_csv_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_row_validation(spark, _landed(spark, tables_dir), f"{root}/valid", f"{root}/quarantine")
 
 
+def csv_landing_volume(landed: DataFrame, measured_path: str, datasets=CSV_DATASETS) -> DataFrame:
+    """Records of every landed CSV file against its size; files that look truncated or padded are suspect.
+
+    A file is suspect if it holds no records, if its recorded size is not the
+    length of its body, if it lacks the closing line end, or if its bytes per
+    record are below half or above one and a half times the dataset's median.
+    Bodies are parsed once; only the narrow measures written to
+    `measured_path` are compared.
+    """
+    records = F.size(csv_records(text_replacing_invalid(F.col("body")))).cast("long")
+    whole = (F.col("size_bytes") == F.length("body")) & (F.substring("body", -1, 1) == F.lit(b"\n"))
+    (landed.where(F.col("dataset").isin(*datasets))
+     .select("file_id", "dataset", "object_key", "size_bytes", records.alias("records"), whole.alias("whole"))
+     .write.mode("errorifexists").parquet(measured_path))
+    rate = F.when(F.col("records") > 0, F.col("size_bytes") / F.col("records"))
+    files = landed.sparkSession.read.parquet(measured_path).withColumn("bytes_per_record", rate)
+    rates = files.where(F.col("bytes_per_record").isNotNull()).select("dataset", F.col("bytes_per_record").alias("x"))
+    # The upper of the two middle values is the lower one in descending order.
+    lower = exact_quantiles(rates, "dataset", "x", {"low": (1, 2)})
+    upper = exact_quantiles(rates.withColumn("x", -F.col("x")), "dataset", "x", {"high": (1, 2)})
+    typical = lower.join(upper, "dataset").select("dataset", ((F.col("low") - F.col("high")) / 2).alias("typical"))
+    odd_rate = (F.col("bytes_per_record") < 0.5 * F.col("typical")) | (F.col("bytes_per_record") > 1.5 * F.col("typical"))
+    return files.join(typical, "dataset", "left").select(
+        "file_id", "dataset", "object_key", "size_bytes", "records", "bytes_per_record", "typical",
+        ((F.col("records") == 0) | ~F.col("whole") | F.coalesce(odd_rate, F.lit(False))).alias("suspect"))
+
+
+def run_csv_landing_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_landing_volume(_landed(spark, tables_dir), work_dir(spark, "csv-volume"))
+
+
 def quarantine_bad_files(spark: SparkSession, landed: DataFrame, quarantine_path: str,
                          dataset: str = INVOICE_DATASET) -> DataFrame:
     """Flag current JSON files a daily load cannot use and copy them to a quarantine table.
@@ -157,18 +189,18 @@ def top_level_values(landed: DataFrame, dataset: str = INVOICE_DATASET) -> DataF
 
     Only the first JSON value of a file counts; its objects are the array
     elements or the value itself. Kinds: string, number, boolean, object,
-    array; null values are left out.
+    array; null values have no kind. A file without any key gives one row with a
+    null key.
     """
     cur = current_landings(landed.where(F.col("dataset") == dataset)).where(readable(F.col("body")))
     text = raw_text(F.col("body"))
     objects = F.when(F.regexp_replace(text, r"^\s+", "").startswith("["),
                      F.from_json(text, T.ArrayType(T.MapType(T.StringType(), T.VariantType())))) \
         .otherwise(F.array(F.from_json(text, T.MapType(T.StringType(), T.VariantType()))))
-    kv = (cur.select("file_id", "export_date", F.explode(objects).alias("o"))
-          .where(F.col("o").isNotNull())
-          .select("file_id", "export_date", F.explode("o").alias("key", "v")))
+    kv = (cur.select("file_id", "export_date", F.explode_outer(objects).alias("o"))
+          .select("file_id", "export_date", F.explode_outer("o").alias("key", "v")))
     t = F.schema_of_variant(F.col("v"))
-    kind = (F.when(F.is_variant_null(F.col("v")), None)
+    kind = (F.when(F.col("v").isNull() | F.is_variant_null(F.col("v")), None)
             .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")
             .when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").otherwise("number"))
     return kv.select("file_id", "export_date", "key", kind.alias("kind"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daylake.session import work_dir
+
 
 def superseded_file_ids(landed: DataFrame) -> DataFrame:
     """file_id of every landing replaced by a later landing of the same key.
@@ -28,11 +30,15 @@ def superseded_file_ids(landed: DataFrame) -> DataFrame:
 def current_landings(landed: DataFrame) -> DataFrame:
     """The current landing of every key: its latest landed_at, ties to the larger file_id.
 
-    Relandings are rare, so the superseded ids are a small side that adaptive
-    execution broadcasts when its measured size allows; otherwise the anti
-    join falls back to a sort-merge join.
+    The superseded ids are stored in the work folder first, so the planner knows
+    their real size before it plans the side that holds the bodies. Relandings
+    are rare: the ids are broadcast and no body moves. Were they too many for
+    that, the join would fall back to sorting both sides.
     """
-    return landed.join(superseded_file_ids(landed), "file_id", "left_anti")
+    spark = landed.sparkSession
+    path = work_dir(spark, "superseded")
+    superseded_file_ids(landed).coalesce(1).write.parquet(path)
+    return landed.join(spark.read.schema("file_id long").parquet(path), "file_id", "left_anti")
 
 
 def raw_text(body: Column) -> Column:

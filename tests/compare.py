@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["app_events", "invoice_docs", "member_docs", "export_files", "run_params",
-          "step_snapshots", "dataset_catalog"]
+          "step_snapshots", "dataset_catalog", "member_snapshots"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
