@@ -207,8 +207,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = texts.select("id", F.xxhash64("text").alias("x"), F.crc32(F.col("text").cast("binary")).alias("y"),
                          F.octet_length("text").alias("n"))
-    firsts = keyed.groupBy("x", "y", "n").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    copies = stored(keyed.join(firsts.where("copies > 1"), ["x", "y", "n"]).where("id <> first").select("id"), "text-copies")
+    # Joined by id, so that a text with very many copies spreads over all tasks.
+    firsts = keyed.groupBy("x", "y", "n").agg(F.min("id").alias("id")).select("id")
+    copies = stored(texts.select("id").join(firsts, "id", "left_anti"), "text-copies")
 
     prints = _fingerprints(texts, length).join(copies, "id", "left_anti")
     shared = (prints.groupBy("print").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("print"))
