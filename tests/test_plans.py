@@ -54,8 +54,9 @@ def test_daily_load_pushes_filters_and_prunes_columns(spark):
     landed = read_table(spark, data_dir("sf0.01"), "export_files")
     day = dt.date(2024, 4, 16)
     plan = plan_of(daily.csv_rows(daily._landings_between(landed, "app_org_events", day, day)))
-    scans = scan_details(plan)
-    assert scans
+    # the other scan reads the stored ids of replaced landings, and nothing else
+    scans = [b for b in scan_details(plan) if "ReadSchema: struct<file_id:bigint>" not in b]
+    assert len(scans) == 1
     for block in scans:
         pushed = next(line for line in block if line.startswith("PushedFilters"))
         schema = next(line for line in block if line.startswith("ReadSchema"))
