@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from daylake.session import read_table, work_dir
 
 END_ID = 1
 CACHED_WORDS = 500_000
+JOINED_WORDS = 1000
 SLICE_BYTES = 2_000_000
 LENGTH_OF = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1  # by control byte, four lengths
 MASK_OF = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -77,61 +79,70 @@ def decode(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return np.lib.stride_tricks.sliding_window_view(padded, 4)[starts].view("<u4")[:, 0] & MASK_OF[length]
 
 
-def _parted(word: bytes) -> tuple[bytes, bytes]:
-    """A word of letters in lower case, and the comma or full stop after it; other words whole.
-
-    The tokenizer lowers case and parts letters from marks itself, so this only
-    lets more words share a cache entry.
-    """
-    text = word.decode()
-    core, mark = (text[:-1], word[-1:]) if text[-1] in ",." and len(text) > 1 else (text, b"")
-    if core.isalpha() and "\u03a3" not in core:  # a final capital sigma has a lower case of its own
-        return core.lower().encode(), mark
-    return word, b""
-
-
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space and never joins across it."""
 
     def __init__(self, tokenizer_file: str):
         self.library = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+        one, *parts = (e.ids for e in self._library_ids(["Abc.,", "abc", ".,"]))
+        self.parts_words = one == [*parts[0], *parts[1]]  # lowers case and parts letters from marks
+        self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
+        for token, i in self.library.get_vocab().items():
+            self.ends_word[i] = token.endswith("</w>")
         self.cache: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _library_ids(self, texts: list[str]):
+        return self.library.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _parted(self, word: bytes) -> tuple[bytes, bytes]:
+        """A word of letters in lower case, and the marks after it; other words whole.
+
+        The tokenizer does the same itself, so this only lets more words share
+        a cache entry.
+        """
+        text = word.decode()
+        core = text.rstrip(punctuation)
+        if self.parts_words and core.isalpha() and "\u03a3" not in core:  # a final capital sigma has a lower case of its own
+            return core.lower().encode(), text[len(core):].encode()
+        return word, b""
+
+    def _packed(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word; words of letters go to the library in one text, which costs half as much."""
+        if not words:
+            return []
+        ids = np.array(self._library_ids([b" ".join(words).decode()])[0].ids, self.dtype)
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize
+        if len(ends) != len(words):  # some word is more than one to the tokenizer
+            return [np.array(e.ids, self.dtype).tobytes() for e in self._library_ids([w.decode() for w in words])]
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
     def _learn(self, words: set[bytes]) -> None:
         """Put the ids of new words into the cache."""
         if len(self.cache) >= CACHED_WORDS:
             self.older, self.cache = self.cache, {}
         cache, older = self.cache, self.older
-        cores: dict[bytes, tuple[bytes, bytes]] = {}
-        fresh: set[bytes] = set()
-        for w in words:
-            if (ids := older.get(w)) is not None:
-                cache[w] = ids
-                continue
-            parts = cores[w] = _parted(w)
-            fresh.update(p for p in parts if p and p not in cache)
-        fresh_list = []
-        for w in fresh:
-            if (ids := older.get(w)) is None:
-                fresh_list.append(w)
-            else:
-                cache[w] = ids
-        found = self.library.encode_batch([w.decode() for w in fresh_list], add_special_tokens=False)
-        for w, e in zip(fresh_list, found):
-            cache[w] = np.array(e.ids, self.dtype).tobytes()
-        for w, (core, mark) in cores.items():
-            cache[w] = cache[core] + cache[mark] if mark else cache[core]
+        parted = {w: self._parted(w) for w in words if w not in older}
+        cache.update((w, older[w]) for w in words if w in older)
+        needed = {p for parts in parted.values() for p in parts if p and p not in cache}
+        cache.update((p, older[p]) for p in needed if p in older)
+        letters, others = [], []
+        for p in needed:
+            if p not in older:
+                (letters if p.decode().isalpha() else others).append(p)
+        for a in range(0, len(letters), JOINED_WORDS):
+            cache.update(zip(letters[a:a + JOINED_WORDS], self._packed(letters[a:a + JOINED_WORDS])))
+        for p, e in zip(others, self._library_ids([p.decode() for p in others])):
+            cache[p] = np.array(e.ids, self.dtype).tobytes()
+        for w, (core, marks) in parted.items():
+            cache[w] = cache[core] + cache[marks] if marks else cache[core]
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         words = [(t or b"").split() for t in texts]
         known: set[bytes] = set().union(*words)
-        if len(self.cache) >= CACHED_WORDS:
-            new = known
-        else:
-            new = known - self.cache.keys()
-        self._learn(new)
+        self._learn(known if len(self.cache) >= CACHED_WORDS else known - self.cache.keys())
         get, end = self.cache.__getitem__, np.array([END_ID], self.dtype).tobytes()
         return [b"".join(map(get, w)) + end for w in words]
 
