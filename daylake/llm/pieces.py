@@ -22,6 +22,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -145,10 +146,12 @@ class PieceEncoder:
     def _unit_ids(self, unit: str) -> bytes:
         found = self.older.get(unit)
         if found is None:
-            if 2 < len(unit) < 100 and unit[-2:] not in self.adjacent:
-                # No piece holds the last two characters in a row, so the last one stands alone.
-                head, tail = unit[:-1], unit[-1]
-                found = (self.cache.get(head) or self._unit_ids(head)) + (self.cache.get(tail) or self._unit_ids(tail))
+            core = unit.rstrip(punctuation)
+            at = len(core)
+            if 0 < at < len(unit) < 100 and unit[at - 1:at + 1] not in self.adjacent:
+                # No piece spans the place where the marks begin, so both sides are encoded on their own.
+                marks = unit[at:]
+                found = (self.cache.get(core) or self._unit_ids(core)) + (self.cache.get(marks) or self._unit_ids(marks))
                 self.cache[unit] = found
                 return found
             if unit.startswith(SPACE * 2):
