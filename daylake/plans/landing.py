@@ -345,8 +345,14 @@ def unreadable_json_files(landed: DataFrame, dataset: str = INVOICE_DATASET) ->
     return cur.where(~readable(F.col("body"))).select("object_key")
 
 
+def scan_and_report_json(landed: DataFrame, report_path: str) -> DataFrame:
+    """Rows of every current invoice file; the keys of unreadable files go to a table at `report_path`."""
+    unreadable_json_files(landed).write.mode("errorifexists").parquet(report_path)
+    return scan_json_multiline(landed)
+
+
 def run_scan_json_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_json_multiline(_landed(spark, tables_dir))
+    return scan_and_report_json(_landed(spark, tables_dir), work_dir(spark, "unreadable-json"))
 
 
 # DuckDB reference SQL over the raw tables as views.

@@ -12,12 +12,12 @@ from daylake.operators.transforms import stamp_load_date
 from daylake.plans.daily import load_date_of
 from daylake.schemas import CSV_LOAD_DATE_COL, JSON_LOAD_DATE_COL, MEMBER_SCHEMA
 from daylake.session import read_table, work_dir
-from daylake.sources.connector import STAND_IN_FORMAT, scan_connector
+from daylake.sources.connector import scan_connector
 
 
-def read_members(spark: SparkSession, tables_dir: str, fmt: str = STAND_IN_FORMAT,
+def read_members(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
                  options: dict | None = None) -> DataFrame:
-    """The member collection through the document-store source."""
+    """The member collection: its Parquet export, or the live store with `fmt` and its connection options."""
     opts = options if options is not None else {"path": f"{tables_dir.rstrip('/')}/member_docs.parquet"}
     return scan_connector(spark, fmt, opts, MEMBER_SCHEMA)
 

@@ -1,77 +1,12 @@
-"""Document-store collections read through a Spark data source.
-
-`scan_connector` is a plain `spark.read.format(...)` call, so a MongoDB
-connector (format `mongodb`, with its connection options) plugs in where it
-is installed. `DocumentStoreSource` is a Python data source serving a
-collection whose documents were exported as Parquet files: each file row
-group becomes one input partition, read on the executors as Arrow batches,
-with nesting and types kept.
-"""
+"""Document-store collections read through a Spark connector."""
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-STAND_IN_FORMAT = "docstore"
-
-
-class _RowGroup(InputPartition):
-    def __init__(self, path: str, index: int):
-        super().__init__((path, index))
-        self.path = path
-        self.index = index
-
-
-class DocumentStoreReader(DataSourceReader):
-    def __init__(self, options, schema: StructType):
-        self.root = options["path"]
-        self.columns = schema.fieldNames()
-
-    def partitions(self):
-        import pyarrow.dataset as ds
-        import pyarrow.parquet as pq
-        parts = []
-        for f in sorted(ds.dataset(self.root, format="parquet").files):
-            for i in range(pq.ParquetFile(f).num_row_groups):
-                parts.append(_RowGroup(f, i))
-        return parts
-
-    def read(self, partition):
-        import pyarrow.parquet as pq
-        table = pq.ParquetFile(partition.path).read_row_group(partition.index, columns=self.columns)
-        yield from table.to_batches()
-
-
-class DocumentStoreSource(DataSource):
-    """Stand-in document-store source: a collection exported as Parquet at option `path`."""
-
-    @classmethod
-    def name(cls) -> str:
-        return STAND_IN_FORMAT
-
-    def schema(self):
-        raise ValueError("the document-store source needs the collection schema: use .schema(...)")
-
-    def reader(self, schema: StructType) -> DataSourceReader:
-        return DocumentStoreReader(self.options, schema)
-
-
-# Executors receive the source by value, so they need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def register_stand_in(spark: SparkSession) -> None:
-    spark.dataSource.register(DocumentStoreSource)
-
 
 def scan_connector(spark: SparkSession, fmt: str, options: dict, schema: StructType | None = None) -> DataFrame:
-    """Read a collection through connector `fmt`, with the collection's schema when given."""
-    if fmt == STAND_IN_FORMAT:
-        register_stand_in(spark)
+    """Read a collection through connector `fmt` (such as `mongodb`), with the collection's schema when given."""
     reader = spark.read.format(fmt).options(**options)
     return (reader.schema(schema) if schema is not None else reader).load()

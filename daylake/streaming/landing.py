@@ -10,22 +10,17 @@ partitions, so the final table does not depend on where the job stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.schemas import (APP_EVENT_COLUMNS, APP_EVENT_SCHEMA, CSV_LOAD_DATE_COL, INVOICE_COLUMNS, INVOICE_SCHEMA,
                              JSON_LOAD_DATE_COL)
 from daylake.sources.csv import parse_csv_bodies
 from daylake.sources.json import document_rows, readable
-from daylake.sources.landed import raw_text
+from daylake.sources.landed import current_landings, raw_text
 from daylake.streaming.common import run_until_caught_up
 
 
-def _latest_per_key(batch: DataFrame) -> DataFrame:
-    w = Window.partitionBy("object_key").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    return batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-
 def _write_landing_rows(rows: DataFrame, keys: DataFrame, columns, load_col: str, table_path: str) -> None:
     data = rows.withColumn("_marker", F.lit(False))
     marks = keys.select("object_key", F.col("export_date").alias(load_col)).select(*[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in columns],
@@ -37,7 +32,7 @@ def _write_landing_rows(rows: DataFrame, keys: DataFrame, columns, load_col: str
 
 def _csv_batch(table_path: str, dataset: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        cur = _latest_per_key(batch.where(F.col("dataset") == dataset)).persist()
+        cur = current_landings(batch.where(F.col("dataset") == dataset)).persist()
         try:
             rows = (parse_csv_bodies(cur, APP_EVENT_SCHEMA, keep=("object_key", "export_date"))
                     .withColumnRenamed("export_date", CSV_LOAD_DATE_COL))
@@ -49,7 +44,7 @@ def _csv_batch(table_path: str, dataset: str):
 
 def _json_batch(table_path: str, quarantine_path: str, dataset: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        cur = _latest_per_key(batch.where(F.col("dataset") == dataset)).withColumn("_ok", readable(F.col("body"))).persist()
+        cur = current_landings(batch.where(F.col("dataset") == dataset)).withColumn("_ok", readable(F.col("body"))).persist()
         try:
             (cur.where(~F.col("_ok")).drop("_ok").withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")

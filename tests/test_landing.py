@@ -5,6 +5,7 @@ import pytest
 
 from daylake.functions.dates import parse_iso_local
 from daylake.plans import landing as ld
+from daylake.session import read_table
 from tests import landing_bruteforce as ref
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
@@ -65,7 +66,7 @@ def test_csv_row_validation(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_quarantine_and_scan_json(spark, scale):
+def test_quarantine_and_scan_json(spark, scale, scratch):
     d = data_dir(scale)
     cur = ref.current_landings(d, {"invoice_detail"})
     probs = {r[0]: ref.first_value(r[4]) for r in cur}
@@ -73,7 +74,10 @@ def test_quarantine_and_scan_json(spark, scale):
     got = {tuple(r) for r in ld.run_quarantine_bad_files(spark, d).collect()}
     assert got == expected
     n_rows = sum(len(v) if isinstance(v, list) else 1 for p, v in probs.values() if p not in ("not_utf8", "not_json"))
-    assert ld.run_scan_json_multiline(spark, d).count() == n_rows
+    landed = read_table(spark, d, "export_files")
+    assert ld.scan_and_report_json(landed, f"{scratch}/unreadable").count() == n_rows
+    unreadable = {r[2] for r in cur if probs[r[0]][0] in ("not_utf8", "not_json")}
+    assert {r.object_key for r in spark.read.parquet(f"{scratch}/unreadable").collect()} == unreadable
 
 
 @pytest.mark.parametrize("scale", SCALES)
