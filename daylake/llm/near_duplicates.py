@@ -10,12 +10,11 @@ shingle's count is skipped. So frequent shingles cost a logarithm of their
 count, and two registers agree with exactly the probability of the index.
 
 Signatures are cut into bands. Documents that share a band are candidates and
-are compared exactly, each with the smallest doc_id in its band. Where that
-leaves a band in several groups, documents of different groups are compared
-again: each with a second leader, and with its neighbour when the band is
-sorted by the next band's hash, which puts the most similar texts side by side.
-So the comparisons grow with the number of documents, not with the square of a
-group. Links join documents into classes.
+are compared exactly, first each with the smallest doc_id in its band. Where that
+leaves a band in several groups, every document is compared with all those of
+other groups, save pairs inside the band's largest group: blocks of shingle sets
+meet in one task, which counts what they share, so no list of pairs is ever made.
+Links join documents into classes.
 
 A text of one to four words has one shingle, all its words. Null and empty texts
 are alike only to each other. Every doc_id must occur once; other columns are
@@ -26,10 +25,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.llm.common import SHINGLE_WORDS, stored
+from daylake.llm.common import SHINGLE_WORDS, stored, tasks
 from daylake.llm.components import connected_components
 from daylake.llm.hashing import grams, mix, slices, word_hashes
 from daylake.session import read_table
@@ -37,6 +36,7 @@ from daylake.session import read_table
 THRESHOLD = 0.8
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
+BLOCK, BLOCK_SHINGLES = 2000, 1_000_000  # documents, and shingles, that a block holds on average at most
 
 
 def _multisets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,6 +129,131 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     return sides.mapInArrow(run, "a long, b long")
 
 
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """Each text's shingles as a set of packed hashes, where a shingle's second occurrence is an element of its own."""
+
+    def run(batches):
+        for batch in batches:
+            found = batch.column(1).cast(pa.binary()).to_pylist()
+            for a, b in slices(found):
+                doc, shingle, count = _multisets(found[a:b])
+                nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                packed = mix(np.repeat(shingle, count) + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+                sizes = np.bincount(doc, count, b - a).astype(np.int64)
+                cuts = np.cumsum(sizes)[:-1]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.array(sizes),
+                     pa.array([x.tobytes() for x in np.split(packed, cuts)], pa.binary())], names=["id", "size", "shingles"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, size long, shingles binary")
+
+
+def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each set listed in `left` shares with each other one listed in `right`."""
+    n = len(sets)
+    doc = np.repeat(np.arange(n), [len(x) for x in sets])
+    element = np.concatenate(sets)
+    order = np.argsort(element)
+    doc, element = doc[order], element[order]
+    starts = np.flatnonzero(np.append(True, element[1:] != element[:-1])) if len(element) else np.empty(0, int)
+    held_by = np.diff(np.append(starts, len(element)))
+    out = np.zeros((len(left), len(right)))
+    row, column = np.full(n, -1), np.full(n, -1)
+    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
+    # Elements of many sets are counted by matrix products, those of few sets pair by pair.
+    many = held_by > max(8, n // 16)
+    common = np.repeat(many, held_by)
+    place, at = np.repeat(np.cumsum(many) - 1, held_by)[common], doc[common]
+    for k in range(0, int(many.sum()), 1024):
+        a, b = np.searchsorted(place, [k, k + 1024])
+        has = np.zeros((n, 1024), np.float32)
+        has[at[a:b], place[a:b] - k] = 1
+        out += has[left] @ has[right].T
+    few = np.repeat(~many & (held_by > 1), held_by)
+    doc, element = doc[few], element[few]
+    i = np.arange(len(doc))
+    step = 1
+    while len(i):
+        i = i[i + step < len(doc)]
+        i = i[element[i] == element[i + step]]
+        for a, b in ((doc[i], doc[i + step]), (doc[i + step], doc[i])):
+            on = (row[a] >= 0) & (column[b] >= 0)
+            np.add.at(out.reshape(-1), row[a[on]] * len(right) + column[b[on]], 1)
+        step += 1
+    return out
+
+
+def _links_between_groups(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Groups (a, b) that hold two alike documents of one band; members: band, id, component."""
+    groups = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = (groups.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                        F.count(F.lit(1)).alias("groups")).where("groups > 1").select("band", "largest"))
+    members = stored(members.join(split, "band").select("band", "id", "component", (F.col("component") == F.col("largest")).alias("main")),
+                     "split-bands")
+    sets = stored(_shingle_sets(texts.join(members.select("id").distinct(), "id", "left_semi")), "shingle-sets")
+    members = members.join(sets.select("id", "size"), "id")
+
+    def blocks(main):
+        n, size = F.count(F.when(main, 1)), F.coalesce(F.sum(F.when(main, F.col("size"))), F.lit(0))
+        return F.greatest(F.ceil(n / BLOCK), F.least(n, F.ceil(size / BLOCK_SHINGLES))).cast("int")
+
+    # Blocks of the largest group come after the others and meet only those.
+    dealt = (members.join(members.groupBy("band").agg(blocks(~F.col("main")).alias("others"), blocks(F.col("main")).alias("mains")), "band")
+             .withColumn("own", F.when(F.col("main"), F.col("others") + F.pmod(F.xxhash64("id"), "mains"))
+                         .otherwise(F.pmod(F.xxhash64("id"), "others")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") + F.when(F.col("main"), 0).otherwise(F.col("mains")) - 1)))
+             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     (F.col("own") > F.col("other")).alias("second"), "id", "component"))
+    keys = ["band", "low", "high"]
+
+    def compared(held: list[pa.RecordBatch]):
+        t = pa.Table.from_batches(held)
+        key = np.stack([t.column(k).to_numpy() for k in keys], 1)
+        part = np.cumsum(np.append(False, (key[1:] != key[:-1]).any(1)))
+        second, component = t.column("second").to_numpy(), t.column("component").to_numpy()
+        within = key[:, 1] == key[:, 2]
+        left, right = np.flatnonzero(~second), np.flatnonzero(second | within)
+        if not len(left) or not len(right):
+            return
+        salt = mix(part.astype(np.uint64) + np.uint64(1))  # sets of different parts share nothing
+        sets = [np.frombuffer(x, np.uint64) ^ s for x, s in zip(t.column("shingles").to_pylist(), salt)]
+        size = np.array([len(x) for x in sets])
+        shared = shared_counts(sets, left, right)
+        found = set()
+        for k in range(0, len(left), 500):
+            rows = left[k:k + 500, None]
+            total = size[rows] + size[right] - shared[k:k + 500]
+            alike = np.where(total == 0, 1.0, shared[k:k + 500] / np.maximum(total, 1)) >= threshold
+            i, j = np.nonzero(alike & (part[rows] == part[right]) & (component[rows] != component[right]))
+            a, b = component[rows[i, 0]], component[right[j]]
+            found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
+
+    def run(batches):
+        held, rows, elements, last = [], 0, 0, None
+        for batch in batches:
+            key = np.stack([batch.column(k).to_numpy() for k in keys], 1)
+            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), len(key)]
+            sizes = np.append(0, np.cumsum(batch.column("size").to_numpy()))
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    now = tuple(key[a].tolist())
+                    # Small parts are compared together, a part never in two pieces.
+                    if now != last and (rows >= BLOCK // 4 or elements >= BLOCK_SHINGLES):
+                        yield from compared(held)
+                        held, rows, elements = [], 0, 0
+                    last = now
+                    held.append(batch.slice(a, b - a))
+                    rows, elements = rows + b - a, elements + sizes[b] - sizes[a]
+        if held:
+            yield from compared(held)
+
+    spark = members.sparkSession
+    return (dealt.join(sets, "id").select(*keys, "second", "id", "component", "size", "shingles")
+            .repartition(4 * tasks(spark), *keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long"))
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id and class_id, the smallest doc_id linked to it by any path, for each row of `docs` (doc_id, text)."""
     docs = docs.select(F.col("doc_id").alias("id"), "text")
@@ -136,10 +261,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     # Equal texts share every band, so the smallest id stands for all of them.
     copies = stored(keyed.join(keyed.groupBy("key").agg(F.min("id").alias("same")), "key").select("id", "same"),
                     "equal-texts")
-    # Each band comes with the hash of the next one, the last with the first.
-    following = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
-    bands = stored(_bands(docs).join(copies.where("id = same"), "id")
-                   .select("id", F.inline(F.arrays_zip(F.col("bands").alias("band"), following.alias("following")))), "bands")
+    bands = stored(_bands(docs).join(copies.where("id = same"), "id").select("id", F.explode("bands").alias("band")),
+                   "bands")
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(bands.join(shared.select("band", "first"), "band"), "shared-bands")
     texts = stored(docs.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
@@ -149,16 +272,9 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     links = stored(_verified(pairs, texts, threshold), "first-links")
     groups = connected_components(links)
 
-    now = members.join(groups, "id", "left").select("band", "id", "following", F.coalesce("component", "id").alias("component"))
-    split = (now.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                     F.min_by(F.struct("id", "component"), F.xxhash64("id", "band")).alias("leader"))
-             .where("x < y").select("band", "leader"))
-    now = stored(now.join(split, "band"), "grouped-bands")
-    beside = F.lag(F.struct("id", "component")).over(Window.partitionBy("band").orderBy("following", "id"))
-    rest = (now.withColumn("beside", beside).withColumn("other", F.explode(F.array("leader", "beside"))).where("other.component <> component")
-            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_verified(stored(rest, "further-pairs"), texts, threshold), "further-links")
+    now = stored(members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component")),
+                 "grouped-bands")
+    more = stored(_links_between_groups(now, texts, threshold), "further-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     return (copies.join(groups.withColumnRenamed("id", "same"), "same", "left")

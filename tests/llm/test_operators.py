@@ -72,6 +72,24 @@ def test_near_duplicates_share_a_class(docs, none):
     assert near_duplicates.duplicate_classes(none).count() == 0
 
 
+def test_pairs_in_a_large_template_family_are_found(spark, monkeypatch):
+    # All texts share a template and are about 0.75 alike; only the two texts of a pair reach 0.8.
+    template = prose(0, 204)
+    rows = [(i, " ".join([template, prose(10_000 + i // 2, 10), prose(20_000 + i, 24)])) for i in range(3000)]
+    monkeypatch.setattr(near_duplicates, "BLOCK", 400)  # so that bands are cut into several blocks
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(3000)}
+
+
+def test_shared_elements_are_counted():
+    g = np.random.default_rng(0)
+    sets = [np.unique(np.concatenate([g.integers(0, 60, 40), g.integers(100, 2000, 90)])).astype(np.uint64) for _ in range(90)]
+    sets.append(np.empty(0, np.uint64))
+    left, right = np.arange(50), np.arange(50, 91)
+    expected = [[len(np.intersect1d(sets[i], sets[j])) for j in right] for i in left]
+    assert near_duplicates.shared_counts(sets, left, right).tolist() == expected
+
+
 def test_signatures_agree_as_often_as_the_index():
     a = [" ".join([prose(i, 100)] * 2 + [prose(i + 500, 60)]).encode() for i in range(200)]
     b = [" ".join([prose(i, 100), prose(i + 900, 30)]).encode() for i in range(200)]
