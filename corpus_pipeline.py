@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents to even out sources, languages and topics a little."""
+    """Sample documents to even out sources, languages and topics a little; those of small groups may repeat."""
     return mixing.mix_documents(docs.withColumn("topic", mixing.topic_of(F.col("text")))).select(docs.columns)
 
 

@@ -194,6 +194,15 @@ def test_mix_meets_the_targets(spark, none):
     assert mixing.mix_documents(none.withColumn("topic", F.lit("all"))).count() == 0
 
 
+def test_a_tiny_source_does_not_shrink_the_others(spark):
+    rows = [(i, "a b c d " * 250, "en", f"s{i % 4}", None) for i in range(4000)] + [(4000, "a b", "en", "tiny", None)]
+    table = spark.createDataFrame(rows, DOC).withColumn("topic", F.lit("all"))
+    got = mixing.mix_documents(table).toPandas()
+    assert abs(got.n_tokens.sum() / 4_000_002 - 1) < 0.02
+    assert (got.source == "tiny").sum() >= 2 and not got.duplicated(["doc_id", "copy"]).any()
+    assert abs(mixing.mix_documents(table, budget=1_000_000).toPandas().n_tokens.sum() / 1_000_000 - 1) < 0.1
+
+
 def test_quality_is_learned_from_few_labels(spark, none):
     def page(i):
         return prose(i, 80) + (" rubbish nonsense" if i % 4 == 0 else "") if i % 4 < 3 else "| %%% " * 60
