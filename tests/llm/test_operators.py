@@ -203,6 +203,12 @@ def test_a_tiny_source_does_not_shrink_the_others(spark):
     assert abs(mixing.mix_documents(table, budget=1_000_000).toPandas().n_tokens.sum() / 1_000_000 - 1) < 0.1
 
 
+def test_a_source_may_have_a_language_to_itself(spark):
+    rows = [(i, "a b c d", "de" if i % 3 == 2 else "en", "ABC"[i % 3], None) for i in range(3000)]
+    got = mixing.mix_documents(spark.createDataFrame(rows, DOC).withColumn("topic", F.lit("all"))).toPandas()
+    assert len(got) == 3000 and (got.lang == "de").sum() == 1000
+
+
 def test_quality_is_learned_from_few_labels(spark, none):
     def page(i):
         return prose(i, 80) + (" rubbish nonsense" if i % 4 == 0 else "") if i % 4 < 3 else "| %%% " * 60
