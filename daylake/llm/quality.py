@@ -8,7 +8,8 @@ unlabelled documents that it is sure of, and the other learns from them. Each
 view is then calibrated on labelled documents held out of its training, and the
 final score adds up what both views say.
 
-Fitting reads a bounded sample (`sample_rows` documents by hash of their id);
+Fitting reads a bounded sample (`sample_rows` documents by hash of their id), at
+least half of it labelled if there are as many, however large the corpus is;
 scoring covers every document. A document is kept when it is more likely good
 than not. Null texts count as empty; an empty text has no words, so its page
 view decides. Null sources and languages are values of their own. Without
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylake.llm.common import stored
 from daylake.llm.hashing import slices, word_hashes
 from daylake.session import read_table
 
@@ -169,10 +171,17 @@ def _with_groups(docs: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit the model on a sample of docs (doc_id, text, source, lang); labels: doc_id, good (0 or 1)."""
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    cut = min(int((share - 0.5) * 2 ** 64), 2 ** 63 - 1)
-    sample = (_with_groups(docs.select("doc_id", "text", "source", "lang").where(F.xxhash64("doc_id", F.lit("sample")) <= cut))
-              .join(labels.groupBy("doc_id").agg(F.min("good").alias("good")), "doc_id", "left")
+    known = labels.where("good IS NOT NULL").groupBy("doc_id").agg(F.min("good").alias("good"))
+    ids = docs.select("doc_id").join(known, "doc_id", "left")
+    n_labelled, n_all = ids.agg(F.count("good"), F.count(F.lit(1))).first()
+    from_labelled = min(n_labelled, max(sample_rows // 2, sample_rows - (n_all - n_labelled)))
+
+    def cut(rows: int, of: int):
+        return F.lit(min(int((min(1.0, rows / max(of, 1)) - 0.5) * 2 ** 64), 2 ** 63 - 1))
+
+    most = F.when(F.col("good").isNull(), cut(sample_rows - from_labelled, n_all - n_labelled)).otherwise(cut(from_labelled, n_labelled))
+    chosen = stored(ids.where(F.xxhash64("doc_id", F.lit("sample")) <= most).distinct(), "quality-sample")
+    sample = (_with_groups(docs.select("doc_id", "text", "source", "lang")).join(chosen, "doc_id")
               .select("doc_id", "text", "source_group", "lang_group", "good"))
 
     def run(batches):

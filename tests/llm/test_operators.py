@@ -220,6 +220,17 @@ def test_quality_is_learned_from_few_labels(spark, none):
     assert quality.score_documents(none, quality.train(none, labels)).count() == 0
 
 
+def test_few_labels_in_a_large_corpus_are_all_used(spark):
+    def page(i):
+        return prose(i, 40) + (" rubbish nonsense" if i % 2 else "")
+
+    docs = spark.createDataFrame([(i, page(i), "en", None, None) for i in range(20_000)], DOC)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(600)], "doc_id long, good int")
+    model = quality.train(docs, labels, sample_rows=1200)
+    out = quality.score_documents(docs.where("doc_id >= 19000"), model).collect()
+    assert np.mean([(r.quality_score >= 0.5) == (r.doc_id % 2 == 0) for r in out]) > 0.97
+
+
 def test_sharding_query_numbers_every_document(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     rows = sharding.run_shard_documents(spark, scratch).collect()
