@@ -8,8 +8,8 @@ several cells counts only in the first, so no list of pairs is ever made.
 
 With the defaults a pair at the threshold itself shares a cell in 99.9 of 100
 cases, closer pairs more often. Equal vectors are linked without hashing.
-Vectors that are null, all zero, of another length than most or hold null or
-non-finite components link with nothing.
+Vectors of each length are compared among themselves. Vectors that are null, all
+zero or hold null or non-finite components link with nothing.
 """
 
 from __future__ import annotations
@@ -107,16 +107,19 @@ def _link_block(x, cells, ids, copies, side, table, cell, threshold):
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables: int = TABLES) -> DataFrame:
     """vec_id, n_links and component_id of every row of `vectors` (vec_id, embedding)."""
-    spark = vectors.sparkSession
     v = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("e"))
     sound = F.coalesce(F.forall("e", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
                        & F.exists("e", lambda c: c != 0), F.lit(False))
     v = v.withColumn("dims", F.when(sound, F.size("e")))
-    dims = v.where("dims IS NOT NULL").groupBy("dims").count().orderBy(F.desc("count"), "dims").first()
-    if dims is None:
-        return v.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    dims = dims[0]
-    usable = v.where(F.col("dims") == dims)
+    out = v.where("dims IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for row in v.where("dims IS NOT NULL").select("dims").distinct().orderBy("dims").collect():
+        out = out.unionByName(_link_one_length(v.where(F.col("dims") == row.dims), row.dims, threshold, tables))
+    return out
+
+
+def _link_one_length(usable: DataFrame, dims: int, threshold: float, tables: int) -> DataFrame:
+    """vec_id, n_links and component_id of sound vectors `e` that all have `dims` components."""
+    spark = usable.sparkSession
     same = usable.groupBy("e").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     projections = _projections(dims, tables)
 
@@ -186,10 +189,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables: int =
     distinct = same.join(near, "id", "left").select(
         "e", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
-    linked_rows = usable.join(distinct, "e").select("vec_id", "n_links", "component_id")
-    alone = v.where(F.col("dims").isNull() | (F.col("dims") != dims)).select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked_rows.unionByName(alone)
+    return usable.join(distinct, "e").select("vec_id", "n_links", "component_id")
 
 
 def run_link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

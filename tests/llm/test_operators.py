@@ -132,6 +132,7 @@ def test_vectors_link_by_cosine(spark):
     v = np.concatenate([base, base[:100] + 0.1 * g.standard_normal((100, 16)), base[:5]])
     rows = [(i, x.tolist()) for i, x in enumerate(v)]
     rows += [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, [1.0])]
+    rows += [(910, [1.0, 2.0, 3.0]), (911, [1.0, 2.0, 3.0]), (912, [1.0, 2.0, 3.1]), (913, [-3.0, 0.0, 1.0])]
     unit = v / np.linalg.norm(v, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.9
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
@@ -140,6 +141,7 @@ def test_vectors_link_by_cosine(spark):
     assert sum(out[i].n_links for i in range(len(v))) >= 0.99 * (near.sum() - len(v))
     assert all(out[i].n_links <= near[i].sum() - 1 for i in range(len(v)))
     assert all((out[i].n_links, out[i].component_id) == (0, i) for i in range(900, 905))
+    assert [(out[i].n_links, out[i].component_id) for i in range(910, 914)] == [(2, 910), (2, 910), (2, 910), (0, 913)]
     assert similar_vectors.link_vectors(table.where("vec_id < 0")).count() == 0
 
 
