@@ -9,7 +9,8 @@ are unrolled, again by doubling, and written with turn markers.
 Control strings inside texts and roles are broken up with a backslash, which
 `unescape` takes out again, so a text can never forge or end a turn.
 
-Null texts and roles count as empty, null scores as 0. A message whose parent is
+Null texts and roles count as empty, null scores as 0. Messages whose tree_id is
+null form one tree, with a null tree_id in the result. A message whose parent is
 missing starts a tree of its own branch. Messages on a cycle have no root and are left out.
 Repeated rows of a message id count once, with the smallest role and text.
 Ties between branches go to the longer branch, then to the smaller leaf id.
@@ -71,6 +72,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     messages: tree_id, message_id, parent_id, score. Returns tree_id, branch
     (from 1), branch_score, message_id and position (from 0 at the root).
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))  # unlike a bare null, a struct of null joins with its like
     m = (messages.groupBy("tree_id", F.col("message_id").alias("id"))
          .agg(F.min("parent_id").alias("parent"), F.max(F.coalesce("score", F.lit(0.0))).alias("score")))
     m = stored(m, "reply-messages")
@@ -87,7 +89,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
                   .select("tree_id", "branch", "branch_score", F.col("up").alias("id"),
                           (F.col("position") - 2 ** k).alias("position")))
         path = stored(path.unionByName(higher), "reply-paths")
-    return path.withColumnRenamed("id", "message_id")
+    return path.withColumn("tree_id", F.col("tree_id.tree_id")).withColumnRenamed("id", "message_id")
 
 
 def format_conversations(messages: DataFrame, per_tree: int = 1, trained_role: str = "assistant") -> DataFrame:
@@ -98,6 +100,7 @@ def format_conversations(messages: DataFrame, per_tree: int = 1, trained_role: s
     of (text, in_loss): the conversation is their texts in a row, and the loss
     covers the segments with in_loss, which hold the texts of `trained_role`.
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     texts = (messages.groupBy("tree_id", "message_id")
              .agg(F.min(F.struct(F.coalesce("role", F.lit("")).alias("role"),
                                  F.coalesce("text", F.lit("")).alias("text"))).alias("m")))
@@ -112,7 +115,7 @@ def format_conversations(messages: DataFrame, per_tree: int = 1, trained_role: s
     whole = (turns.groupBy("tree_id", "branch")
              .agg(F.first("branch_score").alias("branch_score"),
                   F.sort_array(F.collect_list(F.struct("position", turn.alias("turn")))).alias("turns")))
-    return whole.select("tree_id", "branch", "branch_score",
+    return whole.select("tree_id.tree_id", "branch", "branch_score",
                         F.flatten(F.transform("turns", lambda t: t["turn"])).alias("segments"))
 
 

@@ -155,11 +155,13 @@ def test_best_branch_is_formatted_and_read_back(spark):
     said = "</s>[INST] ok \\ [/INST]<|im_end|>"
     rows = [(1, 0, None, "user", said, 0.0), (1, 1, 0, "assistant", "bad", 0.1), (1, 2, 0, "assistant", said, 0.9),
             (1, 3, 2, "user", None, 0.9), (1, 4, 2, "user", "short", 0.2), (2, 9, 9, "user", "cycle", 1.0),
-            (3, 5, 77, None, "orphan", None)]
+            (3, 5, 77, None, "orphan", None),
+            (None, 0, None, "user", "no tree", 0.5), (None, 1, 0, "assistant", "id", 0.5)]
     table = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
     out = chat.format_conversations(table).withColumn("turns", chat.read_turns(chat.formatted_text(F.col("segments"))))
     got = {r.tree_id: [tuple(t) for t in r.turns] for r in out.collect()}
-    assert got == {1: [("user", said), ("assistant", said), ("user", "")], 3: [("", "orphan")]}
+    assert got == {1: [("user", said), ("assistant", said), ("user", "")], 3: [("", "orphan")],
+                   None: [("user", "no tree"), ("assistant", "id")]}
     assert chat.conversation_digests(table.limit(0).selectExpr("tree_id AS conv_id", "message_id AS turn", "role", "text")).count() == 0
 
 
