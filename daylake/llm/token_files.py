@@ -23,18 +23,20 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daylake.llm.common import shipped, tasks
+from daylake.llm.hashing import ranges
 from daylake.session import read_table, work_dir
 
 END_ID = 1
 CACHED_WORDS = 500_000
 JOINED_WORDS = 1000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 4_000_000  # long slices repeat more of their words
 LENGTH_OF = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1  # by control byte, four lengths
 MASK_OF = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
@@ -90,61 +92,71 @@ class WordTokenizer:
         self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
         for token, i in self.library.get_vocab().items():
             self.ends_word[i] = token.endswith("</w>")
-        self.cache: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.cache: dict[str, bytes] = {}
 
     def _library_ids(self, texts: list[str]):
         return self.library.encode_batch_fast(texts, add_special_tokens=False)
 
-    def _parted(self, word: bytes) -> tuple[bytes, bytes]:
+    def _parted(self, word: str) -> tuple[str, str]:
         """A word of letters in lower case, and the marks after it; other words whole.
 
         The tokenizer does the same itself, so this only lets more words share
         a cache entry.
         """
-        text = word.decode()
-        core = text.rstrip(punctuation)
-        if self.parts_words and core.isalpha() and "\u03a3" not in core:  # a final capital sigma has a lower case of its own
-            return core.lower().encode(), text[len(core):].encode()
-        return word, b""
-
-    def _packed(self, words: list[bytes]) -> list[bytes]:
+        core = word.rstrip(punctuation)
+        low = core.lower()
+        # A final capital sigma has a lower case of its own; a dotted capital I leaves a mark that is no letter.
+        if self.parts_words and core.isalpha() and low.isalpha() and "\u03a3" not in core:
+            return low, word[len(core):]
+        return word, ""
+
+    def _packed(self, words: list[str]) -> list[bytes]:
         """The ids of each word; words of letters go to the library in one text, which costs half as much."""
         if not words:
             return []
-        ids = np.array(self._library_ids([b" ".join(words).decode()])[0].ids, self.dtype)
+        ids = np.array(self._library_ids([" ".join(words)])[0].ids, self.dtype)
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize
         if len(ends) != len(words):  # some word is more than one to the tokenizer
-            return [np.array(e.ids, self.dtype).tobytes() for e in self._library_ids([w.decode() for w in words])]
+            return [np.array(e.ids, self.dtype).tobytes() for e in self._library_ids(words)]
         data, ends = ids.tobytes(), ends.tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Put the ids of new words into the cache."""
         if len(self.cache) >= CACHED_WORDS:
-            self.older, self.cache = self.cache, {}
-        cache, older = self.cache, self.older
-        parted = {w: self._parted(w) for w in words if w not in older}
-        cache.update((w, older[w]) for w in words if w in older)
-        needed = {p for parts in parted.values() for p in parts if p and p not in cache}
-        cache.update((p, older[p]) for p in needed if p in older)
-        letters, others = [], []
-        for p in needed:
-            if p not in older:
-                (letters if p.decode().isalpha() else others).append(p)
+            self.cache = {}
+        cache = self.cache
+        cache[""] = b""  # stands before white space at the start of a text
+        parted = [*map(self._parted, words)]
+        letters, others = set(), set()
+        for (core, marks), word in zip(parted, words):
+            (letters if marks or core is not word else others).add(core)
+            others.add(marks)
+        letters, others = [*(letters - cache.keys())], [*(others - cache.keys())]
         for a in range(0, len(letters), JOINED_WORDS):
             cache.update(zip(letters[a:a + JOINED_WORDS], self._packed(letters[a:a + JOINED_WORDS])))
-        for p, e in zip(others, self._library_ids([p.decode() for p in others])):
+        for p, e in zip(others, self._library_ids(others)):
             cache[p] = np.array(e.ids, self.dtype).tobytes()
-        for w, (core, marks) in parted.items():
-            cache[w] = cache[core] + cache[marks] if marks else cache[core]
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        words = [(t or b"").split() for t in texts]
-        known: set[bytes] = set().union(*words)
-        self._learn(known if len(self.cache) >= CACHED_WORDS else known - self.cache.keys())
-        get, end = self.cache.__getitem__, np.array([END_ID], self.dtype).tobytes()
-        return [b"".join(map(get, w)) + end for w in words]
+        cache.update(zip(words, [cache[core] + cache[marks] for core, marks in parted]))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each followed by the end id, and the number of ids of each text."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        found = [*map(self.cache.get, distinct)]
+        if None in found:
+            self._learn([w for w, f in zip(distinct, found) if f is None])
+            found = [self.cache[w] if f is None else f for w, f in zip(distinct, found)]
+        found.append(np.array([END_ID], self.dtype).tobytes())
+        ids = np.frombuffer(b"".join(found), self.dtype)
+        length = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        ends = np.cumsum(words.value_lengths().to_numpy())
+        which = np.insert(which, ends, len(distinct))  # the end id comes after the last word of each text
+        sizes = length[which]
+        at = _offsets(sizes)
+        out = ids[np.arange(at[-1]) + np.repeat(_offsets(length)[which] - at[:-1], sizes)]
+        return out, np.diff(at[np.append(0, ends + np.arange(1, len(ends) + 1))])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -163,15 +175,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0)) // SLICE_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:]):
+            texts = batch.column(1)
+            for a, b in ranges(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), SLICE_BYTES):
                 own = _tokenizer(name)
-                ids = own.encode(texts.slice(a, b - a).to_pylist())
+                ids, sizes = own.encode(texts.slice(a, b - a))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array([len(x) // own.dtype.itemsize for x in ids], pa.int32()),
-                     pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "packed"])
+                    [batch.column(0).slice(a, b - a), pa.array(sizes.astype(np.int32)),
+                     _binary(ids.view(np.uint8), _offsets(sizes) * own.dtype.itemsize)], names=["doc_id", "n_tokens", "packed"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens int, packed binary")
 
