@@ -42,3 +42,17 @@ def shipped(spark: SparkSession, file: str) -> str:
     if name not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
         spark.sparkContext.addFile(file)
     return name
+
+
+def spread_join(rows: DataFrame, groups: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Join `rows` to `groups` on `keys` without gathering the rows of a frequent key in one task.
+
+    `groups` has one row a key and `n`, the number of its rows among all `n_rows`;
+    `n` is dropped. At most 1000 keys can hold a thousandth of the rows each:
+    these are broadcast, so their rows stay where they are. The others are shuffled.
+    """
+    frequent = F.col("n") * 1000 >= n_rows
+    top = groups.where(frequent).drop("n")
+    return (rows.join(F.broadcast(top), keys)
+            .unionByName(rows.join(F.broadcast(top.select(*keys)), keys, "left_anti")
+                         .join(groups.where(~frequent).drop("n"), keys)))

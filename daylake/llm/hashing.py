@@ -13,7 +13,7 @@ import numpy as np
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000  # a slice takes about 50 times as much memory at work
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,10 +40,15 @@ def _range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def slices(texts: list[bytes | None], most: int = SLICE_BYTES):
     """Index ranges of texts of about `most` bytes together; a longer text stays whole."""
-    if not texts:
+    yield from ranges([len(t or b"") for t in texts], most)
+
+
+def ranges(sizes, most: int = SLICE_BYTES):
+    """Index ranges of items whose sizes add up to about `most`; a larger item stays whole."""
+    if not len(sizes):
         return
-    at = np.cumsum([len(t or b"") for t in texts]) // most
-    cuts = [0, *(np.flatnonzero(np.diff(at)) + 1), len(texts)]
+    at = np.cumsum(sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(at)) + 1), len(sizes)]
     yield from zip(cuts, cuts[1:])
 
 

@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.llm.common import SHINGLE_WORDS, stored, tasks
+from daylake.llm.common import SHINGLE_WORDS, spread_join, stored, tasks
 from daylake.llm.components import connected_components
-from daylake.llm.hashing import grams, mix, slices, word_hashes
+from daylake.llm.hashing import grams, mix, ranges, slices, word_hashes
 from daylake.session import read_table
 
 THRESHOLD = 0.8
@@ -122,7 +122,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     def run(batches):
         for batch in batches:
             left, right = (batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3))
-            for a, b in slices([(x or b"") + (y or b"") for x, y in zip(left, right)]):
+            for a, b in ranges([len(x or b"") + len(y or b"") for x, y in zip(left, right)]):
                 alike = pa.array(overlap(left[a:b], right[a:b]) >= threshold)
                 yield batch.slice(a, b - a).select(["a", "b"]).filter(alike)
 
@@ -257,10 +257,10 @@ def _links_between_groups(members: DataFrame, texts: DataFrame, threshold: float
 def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id and class_id, the smallest doc_id linked to it by any path, for each row of `docs` (doc_id, text)."""
     docs = docs.select(F.col("doc_id").alias("id"), "text")
-    keyed = docs.select("id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("key"))
+    keyed = stored(docs.select("id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("key")), "text-keys")
     # Equal texts share every band, so the smallest id stands for all of them.
-    copies = stored(keyed.join(keyed.groupBy("key").agg(F.min("id").alias("same")), "key").select("id", "same"),
-                    "equal-texts")
+    equal = stored(keyed.groupBy("key").agg(F.min("id").alias("same"), F.count(F.lit(1)).alias("n")), "text-groups")
+    copies = stored(spread_join(keyed, equal, ["key"], keyed.count()).select("id", "same"), "equal-texts")
     bands = stored(_bands(docs).join(copies.where("id = same"), "id").select("id", F.explode("bands").alias("band")),
                    "bands")
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

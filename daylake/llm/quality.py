@@ -159,14 +159,16 @@ def fit(columns, at, pages, groups, labels: np.ndarray, rounds: int = ROUNDS) ->
 
 
 def _inputs(batch: pa.RecordBatch):
-    """Texts, layout numbers and hashed source and language of a batch (text, source_group, lang_group, ...)."""
+    """Texts, layout numbers and hashed source and language of a batch from `_with_groups`."""
     texts = batch.column("text").to_pylist()
-    groups = np.stack([batch.column("source_group").to_numpy(), batch.column("lang_group").to_numpy() + GROUPS], 1)
+    groups = batch.column("quality_score").flatten().to_numpy().reshape(-1, 2)
     return texts, np.array([layout(t) for t in texts]), groups
 
 
 def _with_groups(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({f"{c}_group": F.pmod(F.xxhash64(c), F.lit(GROUPS)) for c in ("source", "lang")})
+    """Hashed source and language in place of the score to come, so that no other column can clash."""
+    return docs.withColumn("quality_score", F.array(F.pmod(F.xxhash64("source"), F.lit(GROUPS)),
+                                                    F.pmod(F.xxhash64("lang"), F.lit(GROUPS)) + GROUPS))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
@@ -182,7 +184,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     most = F.when(F.col("good").isNull(), cut(sample_rows - from_labelled, n_all - n_labelled)).otherwise(cut(from_labelled, n_labelled))
     chosen = stored(ids.where(F.xxhash64("doc_id", F.lit("sample")) <= most).distinct(), "quality-sample")
     sample = (_with_groups(docs.select("doc_id", "text", "source", "lang")).join(chosen, "doc_id")
-              .select("doc_id", "text", "source_group", "lang_group", "good"))
+              .select("doc_id", "text", "quality_score", "good"))
 
     def run(batches):
         for batch in batches:
@@ -219,10 +221,10 @@ def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
             for a, b in slices([(t or "") for t in batch.column("text").to_pylist()]):
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.drop_columns(["source_group", "lang_group"]).columns, pa.array(model.scores(*_inputs(part)))],
+                    [*part.drop_columns(["quality_score"]).columns, pa.array(model.scores(*_inputs(part)))],
                     names=fields.names)
 
-    return _with_groups(docs.drop("source_group", "lang_group")).mapInArrow(run, fields)
+    return _with_groups(docs).mapInArrow(run, fields)
 
 
 def good_labels(labels: DataFrame) -> DataFrame:

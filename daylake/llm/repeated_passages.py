@@ -11,7 +11,9 @@ Only references that matter are built. Two documents that share a window of
 `length` words share its smallest 25-word fingerprint, so documents without a
 shared fingerprint drop out early. For the others the first holder of each
 shared window is a reference for all later holders. A reference that many
-documents need is built in several tasks, each for a part of them.
+documents need is built in several tasks, each for a part of them. Long texts are
+matched in pieces that overlap by one word less than a window, so that each window
+lies in one piece and an automaton's size is bounded.
 
 A document equal to an earlier one goes whole if it has enough words. Null and
 empty texts have no words and stay. Every doc_id must occur once. All other
@@ -32,7 +34,8 @@ from daylake.llm.hashing import grams, slices, word_hashes
 from daylake.session import read_table
 
 LENGTH = 50
-READERS = 200  # documents that one copy of an automaton serves
+READERS = 200  # pieces of text that one copy of an automaton serves
+PIECE_WORDS = 20_000
 
 
 class SuffixAutomaton:
@@ -126,49 +129,71 @@ def _fingerprints(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, print long")
 
 
-def _shared_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Hashes of the windows of docs (id, text, prints) whose fingerprint is in `prints`."""
+def _pieces(docs: DataFrame, length: int, piece_words: int) -> DataFrame:
+    """Cut docs (id, text, prints) at every `piece_words` words; each piece also holds the `length` - 1 words after it."""
+    short = F.octet_length("text") < 2 * piece_words  # a word takes at least two bytes
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            ids, texts, prints = (batch.column(c) for c in ("id", "text", "prints"))
+            for i in range(batch.num_rows):
+                words = texts[i].as_py().encode().split()
+                for piece, a in enumerate(range(0, max(1, len(words) - length + 1), piece_words)):
+                    text = b" ".join(words[a:a + piece_words + length - 1])
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.slice(i, 1), pa.array([piece], pa.int32()), pa.array([text.decode()]), prints.slice(i, 1)],
+                        names=["id", "piece", "text", "prints"])
+
+    return (docs.where(short).select("id", F.lit(0).alias("piece"), "text", "prints")
+            .unionByName(docs.where(~short).select("id", "text", "prints")
+                         .mapInArrow(run, "id long, piece int, text string, prints array<long>")))
+
+
+def _shared_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Hashes of the windows of pieces (id, piece, text, prints) whose fingerprint is in `prints`."""
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column(2).cast(pa.binary()).to_pylist()
             for a, b in slices(texts):
                 low, whole, at = _windows(texts[a:b], length)
+                found = []
                 for i in range(b - a):
-                    shared = batch.column(2)[a + i].values.to_numpy().view(np.uint64)
-                    found = np.unique(whole[at[i]:at[i + 1]][np.isin(low[at[i]:at[i + 1]], shared)])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), batch.column(0)[a + i].as_py())), pa.array(found.view(np.int64))],
-                        names=["id", "window"])
+                    shared = batch.column(3)[a + i].values.to_numpy().view(np.uint64)
+                    found.append(np.unique(whole[at[i]:at[i + 1]][np.isin(low[at[i]:at[i + 1]], shared)]))
+                row = pa.array(np.repeat(np.arange(a, b), [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(found).view(np.int64))],
+                    names=["id", "piece", "window"])
 
-    return docs.select("id", "text", "prints").mapInArrow(run, "id long, window long")
+    return pieces.select("id", "piece", "text", "prints").mapInArrow(run, "id long, piece int, window long")
 
 
-def _match(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The runs (id, runs) of each document that its references hold; pairs: id, ref."""
+def _match(pairs: DataFrame, pieces: DataFrame, length: int, piece_words: int) -> DataFrame:
+    """The runs (id, runs) of each document that its references hold; pairs: id, piece, ref (a struct of id and piece)."""
     crowd = pairs.groupBy("ref").agg(F.ceil(F.count(F.lit(1)) / READERS).cast("int").alias("parts"))
-    readers = (pairs.join(crowd, "ref").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-               .join(texts, "id").select("ref", "part", F.lit(1).alias("reads"), "id", "text"))
-    references = (crowd.join(texts.withColumnRenamed("id", "ref"), "ref")
+    readers = (pairs.join(crowd, "ref").withColumn("part", F.pmod(F.xxhash64("id", "piece"), F.col("parts")).cast("int"))
+               .join(pieces, ["id", "piece"]).select("ref", "part", F.lit(1).alias("reads"), "id", "piece", "text"))
+    references = (crowd.join(pieces.select(F.struct("id", "piece").alias("ref"), "text"), "ref")
                   .select("ref", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                          F.lit(0).alias("reads"), F.col("ref").alias("id"), "text"))
+                          F.lit(0).alias("reads"), F.col("ref.id").alias("id"), F.col("ref.piece").alias("piece"), "text"))
 
     def run(batches):
         automaton = None
         for batch in batches:
             ids, runs = [], []
-            for reads, i, text in zip(*(batch.column(c).to_pylist() for c in (2, 3, 4))):
+            for reads, i, piece, text in zip(*(batch.column(c).to_pylist() for c in (2, 3, 4, 5))):
                 words = text.encode().split()
                 if not reads:
                     automaton = SuffixAutomaton(words)
                 elif found := automaton.runs(words, length):
                     ids.append(i)
-                    runs.append(found)
+                    runs.append([at + piece * piece_words for at in found])
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(runs, pa.list_(pa.int32()))],
                                              names=["id", "runs"])
 
     key = ["ref", "part"]
-    return (references.unionByName(readers).repartition(2 * tasks(texts.sparkSession), *key)
+    return (references.unionByName(readers).repartition(2 * tasks(pieces.sparkSession), *key)
             .sortWithinPartitions(*key, "reads").mapInArrow(run, "id long, runs array<int>"))
 
 
@@ -197,7 +222,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, fields)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, piece_words: int = PIECE_WORDS) -> DataFrame:
     """`docs` (doc_id, text, ...) without repeated passages, with n_words before and n_removed.
 
     A text that loses words keeps the others joined by one space; a text that
@@ -211,16 +236,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     firsts = keyed.groupBy("x", "y", "n").agg(F.min("id").alias("id")).select("id")
     copies = stored(texts.select("id").join(firsts, "id", "left_anti"), "text-copies")
 
-    prints = _fingerprints(texts, length).join(copies, "id", "left_anti")
+    prints = stored(_fingerprints(texts, length).join(copies, "id", "left_anti"), "passage-prints")
     shared = (prints.groupBy("print").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("print"))
     holders = prints.join(shared, "print").groupBy("id").agg(F.collect_set("print").alias("prints"))
-    candidates = stored(texts.join(holders, "id"), "passage-candidates")
+    candidates = stored(_pieces(texts.join(holders, "id"), length, piece_words), "passage-candidates")
 
     windows = _shared_windows(candidates, length)
-    first = windows.groupBy("window").agg(F.min("id").alias("ref"), F.max("id").alias("last")).where("ref < last")
-    pairs = stored(windows.join(first.select("window", "ref"), "window").where("id <> ref").select("id", "ref").distinct(),
-                   "passage-pairs")
-    runs = (_match(pairs, candidates.select("id", "text"), length).groupBy("id")
+    first = (windows.groupBy("window").agg(F.min(F.struct("id", "piece")).alias("ref"), F.max("id").alias("last"))
+             .where("ref.id < last").select("window", "ref"))
+    pairs = stored(windows.join(first, "window").where("id <> ref.id").select("id", "piece", "ref").distinct(), "passage-pairs")
+    runs = (_match(pairs, candidates.select("id", "piece", "text"), length, piece_words).groupBy("id")
             .agg(F.flatten(F.collect_list("runs")).alias("runs")))
     marks = stored(runs.join(copies.withColumn("same", F.lit(True)), "id", "full")
                    .select(F.col("id").alias("doc_id"), "same", "runs"), "passages")

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,8 @@ def test_repeated_passages_go(docs, none):
         expected[i] = (len(w), len(gone), [x for k, x in enumerate(w) if k not in gone])
     out = repeated_passages.remove_repeats(docs.withColumn("runs", F.lit("clash")))
     assert {r.doc_id: (r.n_words, r.n_removed, words(r.text)) for r in out.collect()} == expected
+    out = repeated_passages.remove_repeats(docs, piece_words=60)  # most texts are matched in several pieces
+    assert {r.doc_id: (r.n_words, r.n_removed, words(r.text)) for r in out.collect()} == expected
     assert repeated_passages.remove_repeats(none).count() == 0
 
 
@@ -119,6 +122,15 @@ def test_token_files_read_back(spark, docs, none, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/empty").count() == 0
 
 
+def test_joined_words_are_encoded_as_the_library_does():
+    tokenizer = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = np.array(list("YENİıΣσςßé.,'\" \t\n\x1c\x85 abAB01-_🙂漢"))
+    made_up = ["YENİ, X", "", None, "  a"] + ["".join(x) for x in np.random.default_rng(0).choice(letters, (3000, 12))]
+    ids, sizes = tokenizer.encode(pa.array(made_up))
+    expected = [[*e.ids, 1] for e in tokenizer.library.encode_batch([t or "" for t in made_up], add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_variable_length_code_round_trip():
     sizes = np.array([0, 1, 4, 5, 0, 9])
     values = (2 ** np.random.default_rng(0).integers(0, 32, 19)).astype(np.uint32)
