@@ -31,9 +31,9 @@ def test_counts_equal_plain_python(spark):
 
 def test_lines_that_a_host_repeats_are_cut(spark):
     def own(i, n):
-        return " ".join(f"word{i}x{k}" for k in range(n))
+        return " ".join(f"word{i}x{k}" for k in range(n)).translate(str.maketrans("0123456789", "abcdefghij"))
 
-    menu = "Home | News {} | Contact " + own("menu", 40)
+    menu = "Home | News {:02} | Contact " + own("menu", 40)
     rows = [(i, menu.format(i) + "\n" + own(i, 200) + "\n" + menu.upper().format(1), "a", None) for i in range(30)]
     rows += [(100 + i, own(100 + i, 10) + "\n" + menu.format(i), "a", None) for i in range(5)]  # little but the menu
     rows += [(200 + i, menu.format(i) + "\n" + own(200 + i, 80), f"b{i}", None) for i in range(30)]  # on hosts of their own
