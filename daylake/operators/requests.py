@@ -26,14 +26,14 @@ def run_date(c_run_date: Column | None = None, c_triggered: Column | None = None
 
 
 def fill_template(template: Column, *values: Column) -> Column:
-    """Replace the template's `{}` slots in order; with one value, every slot."""
+    """Replace the template's `{}` slots in order; with one value, every slot. Values without a slot are not used."""
     if len(values) == 1:
         return F.replace(template, F.lit("{}"), values[0])
     parts = F.split(template, r"\{\}", len(values) + 1)
-    pieces = [parts[0]]
+    filled = F.get(parts, F.lit(0))
     for i, v in enumerate(values):
-        pieces += [v, parts[i + 1]]
-    return F.when(F.size(parts) == len(values) + 1, F.concat(*pieces))
+        filled = F.concat(filled, F.coalesce(F.concat(v, F.get(parts, F.lit(i + 1))), F.lit("")))
+    return filled
 
 
 def _iso(c: Column) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from daylake import storage
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # folder value that Spark writes for null
+
 
 def reject_null_partition(df: DataFrame, partition_col: str) -> None:
     """Fail before writing when any row has a null partition value.
@@ -48,6 +50,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     failed job leaves the table unchanged.
     """
     reject_null_partition(df, partition_col)
+    replace_partitions(df, path, partition_col)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """As `overwrite_partitions`, for rows whose partition value is known not to be null.
+
+    Several such writes to different partitions of one table may run side by side.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
@@ -99,7 +109,7 @@ def compact_partitions(spark: SparkSession, path: str, partition_col: str, max_f
 
 
 def drop_partitions_before(spark: SparkSession, path: str, partition_col: str, cutoff: dt.date) -> DataFrame:
-    """Remove whole date partitions older than `cutoff` from a table; newer ones stay untouched.
+    """Remove whole date partitions older than `cutoff` from a table; newer ones and rows without a date stay untouched.
 
     Retired partitions move to a hidden `_retired-*` folder of the table,
     which readers skip, so storage can be reclaimed (or a partition restored)
@@ -108,6 +118,6 @@ def drop_partitions_before(spark: SparkSession, path: str, partition_col: str, c
     retired = f"{path.rstrip('/')}/_retired-{uuid.uuid4().hex[:12]}"
     for name in storage.list_dirs(spark, path):
         value = _partition_value(name, partition_col)
-        if value is not None and dt.date.fromisoformat(value) < cutoff:
+        if value not in (None, NULL_PARTITION) and dt.date.fromisoformat(value) < cutoff:
             storage.rename(spark, f"{path.rstrip('/')}/{name}", f"{retired}/{name}")
     return spark.read.parquet(path)

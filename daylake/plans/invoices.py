@@ -224,6 +224,14 @@ def key_month(c: Column | None = None) -> Column:
     return F.when(c.rlike(r"^\d{44}\z"), F.concat(F.lit("m"), F.substring(c, 3, 4))).otherwise(F.lit("other"))
 
 
+def _trusted_months(raw_day: DataFrame, trusted_path: str, months: list[str]) -> DataFrame:
+    """The key months of the trusted table that a day touches; no rows before the first merge."""
+    spark = raw_day.sparkSession
+    if not storage.has_data(spark, trusted_path):
+        return raw_day.withColumnRenamed(LOAD_DATE, "last_load_date").limit(0)
+    return spark.read.parquet(trusted_path).where(F.col(TRUSTED_PART).isin(*months)).drop(TRUSTED_PART)
+
+
 def merge_load_date(spark: SparkSession, raw_day: DataFrame, trusted_path: str, staging_path: str) -> None:
     """Merge one load date's raw rows into the trusted table at `trusted_path`.
 
@@ -236,10 +244,7 @@ def merge_load_date(spark: SparkSession, raw_day: DataFrame, trusted_path: str,
     months = [r[0] for r in inc.select(TRUSTED_PART).distinct().collect()]
     if not months:
         return
-    current = None
-    if storage.exists(spark, trusted_path):
-        current = spark.read.parquet(trusted_path).where(F.col(TRUSTED_PART).isin(*months)).drop(TRUSTED_PART)
-    merged = merge_into_trusted(current, inc.drop(TRUSTED_PART)).withColumn(TRUSTED_PART, key_month())
+    merged = merge_into_trusted(_trusted_months(raw_day, trusted_path, months), inc.drop(TRUSTED_PART)).withColumn(TRUSTED_PART, key_month())
     merged.write.mode("errorifexists").partitionBy(TRUSTED_PART).parquet(staging_path)
     (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(TRUSTED_PART).parquet(trusted_path))
@@ -262,8 +267,7 @@ def merge_invoices_trusted_daily(spark: SparkSession, raw_day: DataFrame, truste
     with the table as it was.
     """
     months = [r[0] for r in raw_day.where(F.col("access_key").isNotNull()).select(key_month()).distinct().collect()]
-    touched = spark.read.parquet(trusted_path).where(F.col(TRUSTED_PART).isin(*months))
-    merge_changes(touched, raw_day).write.mode("errorifexists").parquet(f"{work_path}/changes")
+    merge_changes(_trusted_months(raw_day, trusted_path, months), raw_day).write.mode("errorifexists").parquet(f"{work_path}/changes")
     merge_load_date(spark, raw_day, trusted_path, f"{work_path}/merged")
     return spark.read.parquet(f"{work_path}/changes")
 

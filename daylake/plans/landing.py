@@ -250,7 +250,7 @@ def json_schema_union(landed: DataFrame, dataset: str = INVOICE_DATASET) -> Data
 
     The per-element schemas are merged by `schema_of_variant_agg`, a
     distributed aggregate, and reported as a Spark DDL type with integers as
-    bigint and fractional numbers as double.
+    bigint, or as a decimal where that can't hold them, and fractional numbers as double.
     """
     cur = current_landings(landed.where(F.col("dataset") == dataset)).where(readable(F.col("body")))
     text = raw_text(F.col("body"))
@@ -260,7 +260,7 @@ def json_schema_union(landed: DataFrame, dataset: str = INVOICE_DATASET) -> Data
               .agg(F.schema_of_variant_agg("e").alias("s"), F.count_distinct("file_id").alias("files"),
                    F.count(F.lit(1)).alias("documents")))
     ddl = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.col("s"), "OBJECT<", "STRUCT<"),
-                                            r"DECIMAL\(\d+,0\)", "BIGINT"), r"DECIMAL\(\d+,\d+\)", "DOUBLE")
+                                            r"DECIMAL\((\d|1[0-8]),0\)", "BIGINT"), r"DECIMAL\(\d+,[1-9]\d*\)", "DOUBLE")
     return merged.select(F.regexp_replace(ddl, "VOID", "STRING").alias("schema"), "files", "documents")
 
 

@@ -37,7 +37,7 @@ def current_landings(landed: DataFrame) -> DataFrame:
     """
     spark = landed.sparkSession
     path = work_dir(spark, "superseded")
-    superseded_file_ids(landed).coalesce(1).write.parquet(path)
+    superseded_file_ids(landed).repartition(1).write.parquet(path)
     return landed.join(spark.read.schema("file_id long").parquet(path), "file_id", "left_anti")
 
 

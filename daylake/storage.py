@@ -41,6 +41,12 @@ def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
 
 
+def make_dir(spark: SparkSession, uri: str) -> None:
+    fs, path = _fs_and_path(spark, uri)
+    if not fs.mkdirs(path):
+        raise OSError(f"could not make {uri}")
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move src to dst, creating dst's parent; fails when the move does not happen."""
     fs, s = _fs_and_path(spark, src)
