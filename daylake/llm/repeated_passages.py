@@ -237,8 +237,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece_words: int = PIE
     copies = stored(texts.select("id").join(firsts, "id", "left_anti"), "text-copies")
 
     prints = stored(_fingerprints(texts, length).join(copies, "id", "left_anti"), "passage-prints")
-    shared = (prints.groupBy("print").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("print"))
-    holders = prints.join(shared, "print").groupBy("id").agg(F.collect_set("print").alias("prints"))
+    # Both are much smaller than the texts; once stored, their sizes tell the planner whether a join must move the texts.
+    shared = stored(prints.groupBy("print").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("print"),
+                    "shared-prints")
+    holders = stored(prints.join(shared, "print").groupBy("id").agg(F.collect_set("print").alias("prints")), "print-holders")
     candidates = stored(_pieces(texts.join(holders, "id"), length, piece_words), "passage-candidates")
 
     windows = _shared_windows(candidates, length)
