@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.operators.fetch import fetch_to_table
+from daylake.operators.land import land_exports
 from daylake.operators.requests import build_requests, filter_unlanded
-from daylake.plans.landing import land_clean_text
 from daylake.session import read_table, work_dir
 
 
@@ -25,21 +25,16 @@ def run_fetch_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_and_land(spark: SparkSession, runs: DataFrame, catalog: DataFrame, landed: DataFrame,
-                   fetched_path: str, landing_root: str, report_path: str) -> DataFrame:
-    """Fetch the exports of due runs not landed yet and land their cleaned text.
+                   landing_root: str, record_path: str, **fetching) -> DataFrame:
+    """Fetch the exports of due runs and land their cleaned text, each once.
 
-    Returns the fetch log: one row per request fetched, with its landing key
-    and error (null when the body was landed).
+    An export is skipped if `landed` (dataset, export_date, ...) holds its day or an
+    earlier run has put it into the record. Returns this run's events: what was landed, and
+    what could not be fetched with its error. `fetching` goes to `land_exports`.
     """
     todo = filter_unlanded(due_requests(runs, catalog), landed)
-    fetched = fetch_to_table(spark, todo, fetched_path, timeout_s=30.0)
-    ok = (fetched.where(F.col("error").isNull())
-          .select(F.monotonically_increasing_id().alias("file_id"), "dataset",
-                  F.concat(F.col("landing_key"), F.lit("export")).alias("object_key"),
-                  F.col("load_date").alias("export_date"), F.current_timestamp().alias("landed_at"), "body"))
-    if ok.limit(1).count():
-        land_clean_text(spark, ok, landing_root, report_path)
-    return fetched.select("run_id", "dataset", "load_date", "landing_key", "api_url", "error")
+    name = F.concat("landing_key", "dataset", F.date_format("load_date", "'_'yyyyMMdd'.txt'"))
+    return land_exports(todo.withColumn("landing_key", name), landing_root, record_path, **fetching)
 
 
 def run_fetch_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,4 +42,4 @@ def run_fetch_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_and_land(spark, read_table(spark, tables_dir, "run_params"),
                           read_table(spark, tables_dir, "dataset_catalog"),
                           read_table(spark, tables_dir, "export_files"),
-                          f"{root}/fetched", f"{root}/landing", f"{root}/not_utf8")
+                          f"{root}/landing", f"{root}/record", timeout_s=30.0)

@@ -1,7 +1,8 @@
 """Daily loads and backfills straight from a landing zone of export files.
 
 The landing location of a day is a template with a `{}` slot for the day as
-yyyyMMdd, e.g. `s3://landing/app_org_events/{}/`. JSON files are read as one
+yyyyMMdd, as a folder or in the file's name, e.g. `s3://landing/app_org_events/{}/`
+or `s3://landing/events_{}.csv`. JSON files are read as one
 document each; CSV files with a header and a fixed schema, bound by
 position. Every row is stamped with the load date and exactly the loaded
 partitions are replaced.
@@ -65,7 +66,8 @@ def backfill_files(spark: SparkSession, fmt: str, landing_template: str, table_p
     if not present:
         return spark.read.parquet(table_path).where(F.col(load_col).between(F.lit(first), F.lit(last)))
     rows = _read(spark, fmt, present, schema)
-    stamp = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/", 1), "yyyyMMdd")
+    before_day = "\\Q" + landing_template.split("{}")[0].rsplit(":", 1)[-1].lstrip("/") + "\\E"
+    stamp = F.to_date(F.regexp_extract(F.input_file_name(), before_day + r"(\d{8})", 1), "yyyyMMdd")
     keep = [c for c in rows.columns if c.lower() != load_col.lower()]
     overwrite_partitions(rows.select(*keep, stamp.alias(load_col)), table_path, load_col)
     return spark.read.parquet(table_path).where(F.col(load_col).between(F.lit(first), F.lit(last)))
