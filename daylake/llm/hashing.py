@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -38,11 +39,6 @@ def _range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return (sums[ends] - sums[starts]) * _powers(int(BASE_INVERSE), n)[starts]
 
 
-def slices(texts: list[bytes | None], most: int = SLICE_BYTES):
-    """Index ranges of texts of about `most` bytes together; a longer text stays whole."""
-    yield from ranges([len(t or b"") for t in texts], most)
-
-
 def ranges(sizes, most: int = SLICE_BYTES):
     """Index ranges of items whose sizes add up to about `most`; a larger item stays whole."""
     if not len(sizes):
@@ -52,6 +48,13 @@ def ranges(sizes, most: int = SLICE_BYTES):
     yield from zip(cuts, cuts[1:])
 
 
+def in_slices(batches, text: int | str, most: int = SLICE_BYTES):
+    """The batches cut so that column `text` holds about `most` bytes in each, before any text becomes a Python object."""
+    for batch in batches:
+        for a, b in ranges(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), most):
+            yield batch.slice(a, b - a)
+
+
 def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The words' hashes, text after text, and the offsets of the texts in them."""
     joined = np.frombuffer(b" ".join([t or b"" for t in texts]) + b" ", np.uint8)

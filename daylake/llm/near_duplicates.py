@@ -25,12 +25,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.common import SHINGLE_WORDS, spread_join, stored, tasks
 from daylake.llm.components import connected_components
-from daylake.llm.hashing import grams, mix, ranges, slices, word_hashes
+from daylake.llm.hashing import grams, in_slices, mix, ranges, word_hashes
 from daylake.session import read_table
 
 THRESHOLD = 0.8
@@ -98,17 +99,14 @@ def _bands(docs: DataFrame) -> DataFrame:
     salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
     def run(batches):
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            for a, b in slices(texts):
-                rows = signatures(texts[a:b]).reshape(b - a, BANDS, ROWS)
-                bands = salt.copy()[None, :]
-                for r in range(ROWS):
-                    bands = mix(bands + rows[:, :, r])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a),
-                     pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1).view(np.int64)), BANDS).cast(
-                         pa.list_(pa.int64()))], names=["id", "bands"])
+        for part in in_slices(batches, 1):
+            rows = signatures(part.column(1).cast(pa.binary()).to_pylist()).reshape(part.num_rows, BANDS, ROWS)
+            bands = salt.copy()[None, :]
+            for r in range(ROWS):
+                bands = mix(bands + rows[:, :, r])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1).view(np.int64)), BANDS).cast(
+                    pa.list_(pa.int64()))], names=["id", "bands"])
 
     return docs.select("id", "text").mapInArrow(run, "id long, bands array<long>")
 
@@ -121,10 +119,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            left, right = (batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3))
-            for a, b in ranges([len(x or b"") + len(y or b"") for x, y in zip(left, right)]):
-                alike = pa.array(overlap(left[a:b], right[a:b]) >= threshold)
-                yield batch.slice(a, b - a).select(["a", "b"]).filter(alike)
+            sizes = [pc.fill_null(pc.binary_length(batch.column(i)), 0).to_numpy(zero_copy_only=False) for i in (2, 3)]
+            for a, b in ranges(sizes[0].astype(np.int64) + sizes[1]):
+                left, right = (batch.column(i).slice(a, b - a).cast(pa.binary()).to_pylist() for i in (2, 3))
+                yield batch.slice(a, b - a).select(["a", "b"]).filter(pa.array(overlap(left, right) >= threshold))
 
     return sides.mapInArrow(run, "a long, b long")
 
@@ -133,17 +131,15 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
     """Each text's shingles as a set of packed hashes, where a shingle's second occurrence is an element of its own."""
 
     def run(batches):
-        for batch in batches:
-            found = batch.column(1).cast(pa.binary()).to_pylist()
-            for a, b in slices(found):
-                doc, shingle, count = _multisets(found[a:b])
-                nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                packed = mix(np.repeat(shingle, count) + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-                sizes = np.bincount(doc, count, b - a).astype(np.int64)
-                cuts = np.cumsum(sizes)[:-1]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes),
-                     pa.array([x.tobytes() for x in np.split(packed, cuts)], pa.binary())], names=["id", "size", "shingles"])
+        for part in in_slices(batches, 1):
+            doc, shingle, count = _multisets(part.column(1).cast(pa.binary()).to_pylist())
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            packed = mix(np.repeat(shingle, count) + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+            sizes = np.bincount(doc, count, part.num_rows).astype(np.int64)
+            cuts = np.cumsum(sizes)[:-1]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes), pa.array([x.tobytes() for x in np.split(packed, cuts)], pa.binary())],
+                names=["id", "size", "shingles"])
 
     return texts.select("id", "text").mapInArrow(run, "id long, size long, shingles binary")
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.common import stored
-from daylake.llm.hashing import slices, word_hashes
+from daylake.llm.hashing import in_slices, word_hashes
 from daylake.session import read_table
 
 SAMPLE_ROWS = 30_000
@@ -187,16 +187,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
               .select("doc_id", "text", "quality_score", "good"))
 
     def run(batches):
-        for batch in batches:
-            for a, b in slices([(t or "") for t in batch.column("text").to_pylist()]):
-                part = batch.slice(a, b - a)
-                texts, pages, groups = _inputs(part)
-                columns, at = text_features(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("good").cast(pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(columns)),
-                     pa.array(list(pages), pa.list_(pa.float64())), pa.array(list(groups), pa.list_(pa.int64()))],
-                    names=["doc_id", "good", "words", "page", "groups"])
+        for part in in_slices(batches, "text"):
+            texts, pages, groups = _inputs(part)
+            columns, at = text_features(texts)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("good").cast(pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(columns)),
+                 pa.array(list(pages), pa.list_(pa.float64())), pa.array(list(groups), pa.list_(pa.int64()))],
+                names=["doc_id", "good", "words", "page", "groups"])
 
     rows = sample.mapInArrow(run, "doc_id long, good int, words array<int>, page array<double>, groups array<long>")
     table = rows.toArrow().sort_by("doc_id").combine_chunks()  # at most about `sample_rows` rows
@@ -217,12 +215,10 @@ def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     fields = docs.schema.add("quality_score", "double")
 
     def run(batches):
-        for batch in batches:
-            for a, b in slices([(t or "") for t in batch.column("text").to_pylist()]):
-                part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.drop_columns(["quality_score"]).columns, pa.array(model.scores(*_inputs(part)))],
-                    names=fields.names)
+        for part in in_slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays(
+                [*part.drop_columns(["quality_score"]).columns, pa.array(model.scores(*_inputs(part)))],
+                names=fields.names)
 
     return _with_groups(docs).mapInArrow(run, fields)
 

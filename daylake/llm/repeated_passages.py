@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.common import stored, tasks
-from daylake.llm.hashing import grams, slices, word_hashes
+from daylake.llm.hashing import grams, in_slices, word_hashes
 from daylake.session import read_table
 
 LENGTH = 50
@@ -116,15 +116,13 @@ def _fingerprints(docs: DataFrame, length: int) -> DataFrame:
     """The distinct window fingerprints of each text."""
 
     def run(batches):
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            for a, b in slices(texts):
-                low, _, at = _windows(texts[a:b], length)
-                doc = np.repeat(np.arange(a, b), np.diff(at))
-                new = np.ones(len(low), bool)  # neighbours mostly share one
-                new[1:] = (low[1:] != low[:-1]) | (doc[1:] != doc[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc[new])), pa.array(low[new].view(np.int64))], names=["id", "print"])
+        for part in in_slices(batches, 1):
+            low, _, at = _windows(part.column(1).cast(pa.binary()).to_pylist(), length)
+            doc = np.repeat(np.arange(part.num_rows), np.diff(at))
+            new = np.ones(len(low), bool)  # neighbours mostly share one
+            new[1:] = (low[1:] != low[:-1]) | (doc[1:] != doc[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(doc[new])), pa.array(low[new].view(np.int64))], names=["id", "print"])
 
     return docs.mapInArrow(run, "id long, print long")
 
@@ -153,18 +151,16 @@ def _shared_windows(pieces: DataFrame, length: int) -> DataFrame:
     """Hashes of the windows of pieces (id, piece, text, prints) whose fingerprint is in `prints`."""
 
     def run(batches):
-        for batch in batches:
-            texts = batch.column(2).cast(pa.binary()).to_pylist()
-            for a, b in slices(texts):
-                low, whole, at = _windows(texts[a:b], length)
-                found = []
-                for i in range(b - a):
-                    shared = batch.column(3)[a + i].values.to_numpy().view(np.uint64)
-                    found.append(np.unique(whole[at[i]:at[i + 1]][np.isin(low[at[i]:at[i + 1]], shared)]))
-                row = pa.array(np.repeat(np.arange(a, b), [len(f) for f in found]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(found).view(np.int64))],
-                    names=["id", "piece", "window"])
+        for part in in_slices(batches, 2):
+            low, whole, at = _windows(part.column(2).cast(pa.binary()).to_pylist(), length)
+            found = []
+            for i in range(part.num_rows):
+                shared = part.column(3)[i].values.to_numpy().view(np.uint64)
+                found.append(np.unique(whole[at[i]:at[i + 1]][np.isin(low[at[i]:at[i + 1]], shared)]))
+            row = pa.array(np.repeat(np.arange(part.num_rows), [len(f) for f in found]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(row), part.column(1).take(row), pa.array(np.concatenate(found).view(np.int64))],
+                names=["id", "piece", "window"])
 
     return pieces.select("id", "piece", "text", "prints").mapInArrow(run, "id long, piece int, window long")
 
@@ -180,7 +176,7 @@ def _match(pairs: DataFrame, pieces: DataFrame, length: int, piece_words: int) -
 
     def run(batches):
         automaton = None
-        for batch in batches:
+        for batch in in_slices(batches, 5):
             ids, runs = [], []
             for reads, i, piece, text in zip(*(batch.column(c).to_pylist() for c in (2, 3, 4, 5))):
                 words = text.encode().split()
@@ -202,7 +198,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
     fields = docs.drop("same", "runs").schema.add("n_words", "long").add("n_removed", "long")
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, "text"):
             at = batch.schema.get_field_index("text")
             texts, n_words, n_removed = [], [], []
             for text, same, runs in zip(*(batch.column(c).to_pylist() for c in ("text", "same", "runs"))):
@@ -259,7 +255,7 @@ def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
     def digest(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             kept = [sha256(b" ".join((t or b"").split())).hexdigest() for t in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "n_words", "n_removed")), pa.array(kept)],
                                              names=["doc_id", "n_words", "n_removed", "kept_sha256"])
