@@ -62,6 +62,6 @@ def test_json_backfill_finds_the_day_in_file_names(spark, scratch):
     for day, n in ((1, 3), (2, 1)):
         _land(os.path.join(scratch, "20230101"), dt.date(2024, 3, day), f"x_2024030{day}.json", str([{"z": i} for i in range(n)]).replace("'", '"'))
     schema = spark.range(0).selectExpr("0L AS z").schema
-    template = os.path.join(scratch, "20230101", "*", "x_{}.json")
-    got = files.backfill_files(spark, "json", template.replace("*", "20240301"), f"{scratch}/t", "2/3/2024", "2/3/2024", schema)
+    template = os.path.join(scratch, "20230101", "20240301", "x_{}.json")
+    got = files.backfill_files(spark, "json", template, f"{scratch}/t", "2/3/2024", "2/3/2024", schema)
     assert [(r.z, r.data_atualizacao) for r in got.orderBy("z").collect()] == [(i, dt.date(2024, 3, 1)) for i in range(3)]
