@@ -6,9 +6,11 @@ six ASCII white-space characters.
 
 from __future__ import annotations
 
+import ctypes
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -48,11 +50,19 @@ def ranges(sizes, most: int = SLICE_BYTES):
     yield from zip(cuts, cuts[1:])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker lives on after its task, beside those of other stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
 def in_slices(batches, text: int | str, most: int = SLICE_BYTES):
     """The batches cut so that column `text` holds about `most` bytes in each, before any text becomes a Python object."""
     for batch in batches:
         for a, b in ranges(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), most):
             yield batch.slice(a, b - a)
+        release_memory()
 
 
 def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -34,13 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.llm.common import shipped
+from daylake.llm.hashing import release_memory
 from daylake.session import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 OUTSIDE, NONE = 0, -1
 CACHED_UNITS = 250_000
-KNOWN_PAIRS = 600_000
-BATCH_CHARS = 2_000_000
+KNOWN_PAIRS = 300_000
+BATCH_CHARS = 1_000_000
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
@@ -232,6 +233,7 @@ def _map_column(df: DataFrame, source: str, target: str, kind: T.DataType, conve
             for part in _in_slices(batch, lengths, BATCH_CHARS):
                 yield pa.RecordBatch.from_arrays([*part.columns, convert(part.column(at))],
                                                  names=[*part.schema.names, target])
+            release_memory()
 
     return kept.mapInArrow(run, schema)
 
