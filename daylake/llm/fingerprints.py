@@ -12,8 +12,6 @@ one are not (0.0).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,17 +77,15 @@ def with_next(df: DataFrame, key: str, ties: list[str], carry, n_ranges: int) ->
     bounds = sorted(set(df.approxQuantile(key, [i / n_ranges for i in range(1, n_ranges)], 0.2 / n_ranges)))
     at = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col(key))) if bounds else F.lit(0)
     ranged = df.withColumn("_range", F.when(F.col(key).isNull(), -1).otherwise(at)).withColumn("_guest", F.lit(0))
-    heads = {r[0]: r[1] for r in ranged.groupBy("_range").agg(F.max(key)).collect()}  # one row a range
-    if not heads:
-        return df.withColumn("next", carry)
-    down = sorted(heads, reverse=True)
-    above = {r: down[i - 1] for i, r in enumerate(down)}  # the highest range's head follows the lowest range
-    is_head = reduce(lambda a, b: a | b, [(F.col("_range") == r) & F.col(key).eqNullSafe(F.lit(heads[r])) for r in down])
+    # One row a range: its first key, and the range above, whose end it follows; the highest range's head follows the lowest.
+    heads = ranged.groupBy("_range").agg(F.max(key).alias("_head"))
+    up = Window.partitionBy(F.lit(0)).orderBy("_range")
+    heads = heads.withColumn("_above", F.coalesce(F.lead("_range").over(up), F.first("_range").over(up)))
     order = [F.desc_nulls_last(key), *ties]
     first = Window.partitionBy("_range").orderBy(*order)
-    guests = (ranged.where(is_head).withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth")
-              .withColumn("_range", F.create_map(*[F.lit(x) for r in down for x in (r, above[r])])[F.col("_range")])
-              .withColumn("_guest", F.lit(1)))
+    guests = (ranged.join(F.broadcast(heads), "_range").where(F.col(key).eqNullSafe(F.col("_head")))
+              .withColumn("_nth", F.row_number().over(first)).where("_nth = 1")
+              .withColumn("_range", F.col("_above")).withColumn("_guest", F.lit(1)).drop("_nth", "_head", "_above"))
     both = ranged.unionByName(guests).repartition(tasks(df.sparkSession), "_range").withColumn("_carry", carry)
     here = Window.partitionBy("_range").orderBy("_guest", *order)
     return (both.withColumn("next", F.lead("_carry").over(here)).where("_guest = 0")

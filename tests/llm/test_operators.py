@@ -264,3 +264,8 @@ def test_edited_texts_take_half_of_the_next(spark, docs, scratch):
         own, following = t[r.doc_id], t[r.doc_id - 1]
         half = len(own) // 2
         assert r.edited_sha256 == hashlib.sha256((own[:len(own) - half] + following[:half]).encode()).hexdigest()
+
+
+def test_next_rows_over_many_ranges(spark):
+    got = fingerprints.with_next(spark.range(3000).toDF("doc_id"), "doc_id", [], F.col("doc_id"), 1500).collect()
+    assert {r.doc_id: r.next for r in got} == {i: (i - 1) % 3000 for i in range(3000)}
