@@ -51,15 +51,15 @@ def flattened_targets(cells: DataFrame, power: float = FLATTEN) -> dict[str, Dat
     return {d: cells.where("tokens > 0").groupBy(d).agg(F.sum(F.col("tokens") ** power).alias("target")) for d in DIMENSIONS}
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], close: float = CLOSE, power: float = 1.0) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], close: float = CLOSE) -> DataFrame:
     """Add `weight` to cells (source, lang, topic, tokens) so that its sums by each dimension match the targets.
 
-    Starts from the tokens to `power`. Stops when every group is within `close` of its share. Targets that
+    Starts from the tokens, so the combinations keep their natural proportions as far as the targets allow. Stops when every group is within `close` of its share. Targets that
     contradict the cells (a group that must have tokens but can't) never get
     there: once ten sweeps bring the groups no closer, that is an error.
     """
     dims = list(targets)
-    cells = cells.withColumn("weight", F.col("tokens") ** power)
+    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for d in dims:
         whole = F.sum("target").over(Window.partitionBy(F.lit(0)))  # a row for each group
         shares = targets[d].select(d, (F.col("target") / whole).alias(f"{d}_share"))
@@ -97,8 +97,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     name = {d: F.coalesce(d, F.lit("")) for d in DIMENSIONS}
     cells = stored(rows.groupBy(*[name[d].alias(d) for d in DIMENSIONS]).agg(F.sum("n_tokens").alias("tokens")), "mix-cells")
     cells = cells.where("tokens > 0")
-    # The flattened cells meet their own sums, so starting from them always gets there.
-    raked = rake(cells, targets) if targets else rake(cells, flattened_targets(cells), power=FLATTEN)
+    raked = rake(cells, targets or flattened_targets(cells))
     tokens, weight = raked.agg(F.sum("tokens"), F.sum("weight")).first()
     scale = (tokens if budget is None else budget) / weight if weight else 0.0
     factors = raked.select(F.struct(*DIMENSIONS).alias("copy"), (F.col("weight") / F.col("tokens") * scale).alias("expected_copies"))

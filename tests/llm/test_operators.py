@@ -269,3 +269,15 @@ def test_edited_texts_take_half_of_the_next(spark, docs, scratch):
 def test_next_rows_over_many_ranges(spark):
     got = fingerprints.with_next(spark.range(3000).toDF("doc_id"), "doc_id", [], F.col("doc_id"), 1500).collect()
     assert {r.doc_id: r.next for r in got} == {i: (i - 1) % 3000 for i in range(3000)}
+
+
+def even_groups(spark):
+    """Even sources and languages, of which two pairs are nine times as frequent as the others."""
+    pairs = [("a", "x")] * 90 + [("a", "y")] * 10 + [("b", "x")] * 10 + [("b", "y")] * 90
+    return spark.createDataFrame([(i, "one two three", s, g) for i, (s, g) in enumerate(pairs)],
+                                 "doc_id long, text string, source string, lang string")
+
+
+def test_mix_leaves_even_groups_alone(spark):
+    got = mixing.mix_documents(even_groups(spark).withColumn("topic", F.lit("all"))).toPandas()
+    assert len(got) == 200 and abs(got.expected_copies - 1).max() < 1e-3
