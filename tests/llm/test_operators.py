@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daylake.llm import (chat, fingerprints, mixing, near_duplicates, pieces, quality, repeated_passages, sharding,
                          similar_vectors, token_files)
 from daylake.llm.components import connected_components
@@ -281,3 +282,8 @@ def even_groups(spark):
 def test_mix_leaves_even_groups_alone(spark):
     got = mixing.mix_documents(even_groups(spark).withColumn("topic", F.lit("all"))).toPandas()
     assert len(got) == 200 and abs(got.expected_copies - 1).max() < 1e-3
+
+
+def test_pipeline_mix_leaves_even_groups_alone(spark):
+    docs = even_groups(spark)
+    assert sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == list(range(200))
