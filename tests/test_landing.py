@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import re
 
 import pytest
@@ -130,6 +131,8 @@ def test_land_clean_text_round_trip_and_rerun(spark, scratch):
     assert {r.object_key: (r.dataset, r.export_date, r.text) for r in got.collect()} == expected
     again = ld.land_clean_text(spark, landed, f"{scratch}/text", f"{scratch}/bad")
     assert again.count() == len(expected)
+    days = [folder for folder, _, files in os.walk(f"{scratch}/text") if any(f.startswith("key=") for f in files)]
+    assert days and all(os.path.basename(folder).startswith("export_date=") for folder in days)
 
 
 def test_ingest_lag_quantile_ranks(spark):
