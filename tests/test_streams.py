@@ -5,6 +5,18 @@ import os
 
 from daylake.schemas import APP_EVENT_COLUMNS, CSV_LOAD_DATE_COL
 from daylake.streaming import events, landing
+from daylake.streaming.common import PARTITIONS_KEY, rocksdb_state
+
+
+def test_state_has_no_more_parts_than_tasks_run_at_once(spark):
+    before = spark.conf.get(PARTITIONS_KEY)
+    spark.conf.set(PARTITIONS_KEY, "1000")
+    try:
+        with rocksdb_state(spark):
+            assert int(spark.conf.get(PARTITIONS_KEY)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(PARTITIONS_KEY) == "1000"
+    finally:
+        spark.conf.set(PARTITIONS_KEY, before)
 
 
 def test_late_events_are_dropped_in_one_pass(spark, scratch):
