@@ -57,8 +57,22 @@ def release_memory() -> None:
         trim(0)
 
 
+_kept: dict[str, object] = {}
+
+
+def kept(name: str, make):
+    """What a Python worker keeps from task to task, such as an encoder with its cache: one thing, until other work comes."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
 def in_slices(batches, text: int | str, most: int = SLICE_BYTES):
     """The batches cut so that column `text` holds about `most` bytes in each, before any text becomes a Python object."""
+    if _kept:  # a job before this one used the worker; its caches would take memory for nothing
+        _kept.clear()
+        release_memory()
     for batch in batches:
         for a, b in ranges(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), most):
             yield batch.slice(a, b - a)

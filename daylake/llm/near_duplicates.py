@@ -38,6 +38,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
 BLOCK, BLOCK_SHINGLES = 2000, 1_000_000  # documents, and shingles, that a block holds on average at most
+COUNTED, COLUMNS = 250_000, 512  # shingles counted at a time, and columns of a matrix product
 
 
 def _multisets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,22 +148,33 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
 def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many elements each set listed in `left` shares with each other one listed in `right`."""
     n = len(sets)
-    doc = np.repeat(np.arange(n), [len(x) for x in sets])
-    element = np.concatenate(sets)
+    held_in = np.repeat(np.arange(n, dtype=np.int32), [len(x) for x in sets])
+    elements = np.concatenate(sets)
+    out = np.zeros((len(left), len(right)))
+    row, column = np.full(n, -1), np.full(n, -1)
+    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
+    # Hashes are even, so shares of their range are counted one by one in a bounded working memory.
+    shares = 1 + len(elements) // COUNTED
+    share = (elements >> np.uint64(48)) * np.uint64(shares) >> np.uint64(16)
+    for s in range(shares):
+        here = share == s
+        _count_shared(elements[here], held_in[here], n, left, right, row, column, out)
+    return out
+
+
+def _count_shared(element, doc, n, left, right, row, column, out) -> None:
+    """Add to `out` what the sets share of some elements, given with the sets that hold them."""
     order = np.argsort(element)
     doc, element = doc[order], element[order]
     starts = np.flatnonzero(np.append(True, element[1:] != element[:-1])) if len(element) else np.empty(0, int)
     held_by = np.diff(np.append(starts, len(element)))
-    out = np.zeros((len(left), len(right)))
-    row, column = np.full(n, -1), np.full(n, -1)
-    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
     # Elements of many sets are counted by matrix products, those of few sets pair by pair.
     many = held_by > max(8, n // 16)
     common = np.repeat(many, held_by)
     place, at = np.repeat(np.cumsum(many) - 1, held_by)[common], doc[common]
-    for k in range(0, int(many.sum()), 1024):
-        a, b = np.searchsorted(place, [k, k + 1024])
-        has = np.zeros((n, 1024), np.float32)
+    for k in range(0, int(many.sum()), COLUMNS):
+        a, b = np.searchsorted(place, [k, k + COLUMNS])
+        has = np.zeros((n, COLUMNS), np.float32)
         has[at[a:b], place[a:b] - k] = 1
         out += has[left] @ has[right].T
     few = np.repeat(~many & (held_by > 1), held_by)
@@ -176,7 +188,6 @@ def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
             on = (row[a] >= 0) & (column[b] >= 0)
             np.add.at(out.reshape(-1), row[a[on]] * len(right) + column[b[on]], 1)
         step += 1
-    return out
 
 
 def _links_between_groups(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -212,7 +223,7 @@ def _links_between_groups(members: DataFrame, texts: DataFrame, threshold: float
         if not len(left) or not len(right):
             return
         salt = mix(part.astype(np.uint64) + np.uint64(1))  # sets of different parts share nothing
-        sets = [np.frombuffer(x, np.uint64) ^ s for x, s in zip(t.column("shingles").to_pylist(), salt)]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) ^ s for x, s in zip(t.column("shingles"), salt)]
         size = np.array([len(x) for x in sets])
         shared = shared_counts(sets, left, right)
         found = set()
@@ -236,7 +247,7 @@ def _links_between_groups(members: DataFrame, texts: DataFrame, threshold: float
                 if b > a:
                     now = tuple(key[a].tolist())
                     # Small parts are compared together, a part never in two pieces.
-                    if now != last and (rows >= BLOCK // 4 or elements >= BLOCK_SHINGLES):
+                    if now != last and (rows >= BLOCK // 4 or elements >= COUNTED):
                         yield from compared(held)
                         held, rows, elements = [], 0, 0
                     last = now

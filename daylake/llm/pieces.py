@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.llm.common import shipped
-from daylake.llm.hashing import release_memory
+from daylake.llm.hashing import kept, release_memory
 from daylake.session import read_table
 
 SPACE = "▁"  # stands for a space in pieces
@@ -199,14 +199,9 @@ class PieceEncoder:
         return np.frombuffer(b"".join(found), np.int32)
 
 
-_encoders: dict[str, PieceEncoder] = {}
-
-
 def _encoder(name: str) -> PieceEncoder:
     """The worker's encoder, kept between tasks."""
-    if name not in _encoders:
-        _encoders[name] = PieceEncoder(SparkFiles.get(name))
-    return _encoders[name]
+    return kept(f"pieces of {name}", lambda: PieceEncoder(SparkFiles.get(name)))
 
 
 def _in_slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
@@ -219,10 +214,10 @@ def _in_slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[
 
 def _map_column(df: DataFrame, source: str, target: str, kind: T.DataType, convert) -> DataFrame:
     """Add `target`, made from the values of `source` a slice of rows at a time."""
-    kept = df.drop(*[c for c in df.columns if c.lower() == target.lower() and c != source])
+    others = df.drop(*[c for c in df.columns if c.lower() == target.lower() and c != source])
     if target == source:
         raise ValueError(f"{target} would replace its own input")
-    schema = T.StructType([*kept.schema.fields, T.StructField(target, kind)])
+    schema = T.StructType([*others.schema.fields, T.StructField(target, kind)])
 
     def run(batches):
         for batch in batches:
@@ -235,7 +230,7 @@ def _map_column(df: DataFrame, source: str, target: str, kind: T.DataType, conve
                                                  names=[*part.schema.names, target])
             release_memory()
 
-    return kept.mapInArrow(run, schema)
+    return others.mapInArrow(run, schema)
 
 
 def encode_texts(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:

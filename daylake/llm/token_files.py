@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daylake.llm.common import shipped, tasks
-from daylake.llm.hashing import ranges
+from daylake.llm.hashing import kept, ranges
 from daylake.session import read_table, work_dir
 
 END_ID = 1
@@ -159,14 +159,9 @@ class WordTokenizer:
         return out, np.diff(at[np.append(0, ends + np.arange(1, len(ends) + 1))])
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
 def _tokenizer(name: str) -> WordTokenizer:
-    if name not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-        _tokenizers[name] = WordTokenizer(SparkFiles.get(name))
-    return _tokenizers[name]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
+    return kept(f"words of {name}", lambda: WordTokenizer(SparkFiles.get(name)))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:

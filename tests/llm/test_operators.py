@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from daylake.llm import (chat, fingerprints, mixing, near_duplicates, pieces, quality, repeated_passages, sharding,
+from daylake.llm import (chat, fingerprints, hashing, mixing, near_duplicates, pieces, quality, repeated_passages, sharding,
                          similar_vectors, token_files)
 from daylake.llm.components import connected_components
 
@@ -287,3 +287,19 @@ def test_mix_leaves_even_groups_alone(spark):
 def test_pipeline_mix_leaves_even_groups_alone(spark):
     docs = even_groups(spark)
     assert sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == list(range(200))
+
+
+def test_caches_go_when_other_work_comes():
+    batch = pa.record_batch([pa.array(["one two"])], names=["text"])
+    first = hashing.kept("numbers", list)
+    assert hashing.kept("numbers", list) is first
+    assert [b.num_rows for b in hashing.in_slices([batch], "text")] == [1]
+    assert hashing.kept("numbers", list) is not first
+
+
+def test_shared_elements_are_counted_in_shares(monkeypatch):
+    rng = np.random.default_rng(5)
+    sets = [np.unique(hashing.mix(rng.integers(0, 300, 100).astype(np.uint64))) for _ in range(12)]
+    monkeypatch.setattr(near_duplicates, "COUNTED", 100)
+    got = near_duplicates.shared_counts(sets, np.arange(5), np.arange(5, 12))
+    assert got.tolist() == [[len(np.intersect1d(a, b)) for b in sets[5:]] for a in sets[:5]]
