@@ -12,6 +12,7 @@ from daylake.session import work_dir
 # The six ASCII white-space characters separate words; everything else belongs to a word.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
+FILTER_BITS = 1 << 25  # 4 MB
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -56,3 +57,19 @@ def spread_join(rows: DataFrame, groups: DataFrame, keys: list[str], n_rows: int
     return (rows.join(F.broadcast(top), keys)
             .unionByName(rows.join(F.broadcast(top.select(*keys)), keys, "left_anti")
                          .join(groups.where(~frequent).drop("n"), keys)))
+
+
+def split_by_ids(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Cut `rows` in two: those whose `key` may be among that of `ids`, and those where it surely isn't.
+
+    A join need then only move the first part, which holds all rows listed and
+    about one in sixteen of the others. Hashes of the ids set bits in a table of
+    bounded size that every task gets.
+    """
+    bits = min(max(64, 16 * ids.count()), FILTER_BITS)
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = ids.where(F.col(key).isNotNull()).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left").withColumn(
+        "_listed", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)))
+    return tuple(marked.where(on).drop("_word", "_bits", "_listed") for on in (F.col("_listed"), ~F.col("_listed")))

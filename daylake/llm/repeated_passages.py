@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.llm.common import stored, tasks
+from daylake.llm.common import split_by_ids, stored, tasks
 from daylake.llm.hashing import grams, in_slices, word_hashes
 from daylake.session import read_table
 
@@ -169,10 +169,10 @@ def _match(pairs: DataFrame, pieces: DataFrame, length: int, piece_words: int) -
     """The runs (id, runs) of each document that its references hold; pairs: id, piece, ref (a struct of id and piece)."""
     crowd = pairs.groupBy("ref").agg(F.ceil(F.count(F.lit(1)) / READERS).cast("int").alias("parts"))
     readers = (pairs.join(crowd, "ref").withColumn("part", F.pmod(F.xxhash64("id", "piece"), F.col("parts")).cast("int"))
-               .join(pieces, ["id", "piece"]).select("ref", "part", F.lit(1).alias("reads"), "id", "piece", "text"))
-    references = (crowd.join(pieces.select(F.struct("id", "piece").alias("ref"), "text"), "ref")
-                  .select("ref", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                          F.lit(0).alias("reads"), F.col("ref.id").alias("id"), F.col("ref.piece").alias("piece"), "text"))
+               .select("ref", "part", F.lit(1).alias("reads"), "id", "piece"))
+    references = crowd.select("ref", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                              F.lit(0).alias("reads"), F.col("ref.id").alias("id"), F.col("ref.piece").alias("piece"))
+    sides = references.unionByName(readers).join(pieces, ["id", "piece"]).select("ref", "part", "reads", "id", "piece", "text")
 
     def run(batches):
         automaton = None
@@ -189,7 +189,7 @@ def _match(pairs: DataFrame, pieces: DataFrame, length: int, piece_words: int) -
                                              names=["id", "runs"])
 
     key = ["ref", "part"]
-    return (references.unionByName(readers).repartition(2 * tasks(pieces.sparkSession), *key)
+    return (sides.repartition(2 * tasks(pieces.sparkSession), *key)
             .sortWithinPartitions(*key, "reads").mapInArrow(run, "id long, runs array<int>"))
 
 
@@ -237,7 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece_words: int = PIE
     shared = stored(prints.groupBy("print").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("print"),
                     "shared-prints")
     holders = stored(prints.join(shared, "print").groupBy("id").agg(F.collect_set("print").alias("prints")), "print-holders")
-    candidates = stored(_pieces(texts.join(holders, "id"), length, piece_words), "passage-candidates")
+    candidates = stored(_pieces(split_by_ids(texts, holders, "id")[0].join(holders, "id"), length, piece_words), "passage-candidates")
 
     windows = _shared_windows(candidates, length)
     first = (windows.groupBy("window").agg(F.min(F.struct("id", "piece")).alias("ref"), F.max("id").alias("last"))
@@ -247,7 +247,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece_words: int = PIE
             .agg(F.flatten(F.collect_list("runs")).alias("runs")))
     marks = stored(runs.join(copies.withColumn("same", F.lit(True)), "id", "full")
                    .select(F.col("id").alias("doc_id"), "same", "runs"), "passages")
-    return _cut(docs.join(marks, "doc_id", "left"), length)
+    marked, whole = split_by_ids(docs, marks, "doc_id")  # texts that lose nothing stay where they are
+    whole = whole.withColumns({c: F.lit(None).cast(marks.schema[c].dataType) for c in ("same", "runs")})
+    return _cut(marked.join(marks, "doc_id", "left").unionByName(whole), length)
 
 
 def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

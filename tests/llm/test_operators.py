@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from daylake.llm import (chat, fingerprints, hashing, mixing, near_duplicates, pieces, quality, repeated_passages, sharding,
                          similar_vectors, token_files)
+from daylake.llm.common import split_by_ids
 from daylake.llm.components import connected_components
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
@@ -303,3 +304,10 @@ def test_shared_elements_are_counted_in_shares(monkeypatch):
     monkeypatch.setattr(near_duplicates, "COUNTED", 100)
     got = near_duplicates.shared_counts(sets, np.arange(5), np.arange(5, 12))
     assert got.tolist() == [[len(np.intersect1d(a, b)) for b in sets[5:]] for a in sets[:5]]
+
+
+def test_rows_are_split_by_ids(spark):
+    rows = spark.range(4000).withColumn("id", F.when(F.col("id") < 3990, F.col("id")))
+    listed, others = split_by_ids(rows, spark.range(0, 4000, 10).unionByName(spark.range(5000, 5010)), "id")
+    first, second = [r.id for r in listed.collect()], [r.id for r in others.collect()]
+    assert len(first) + len(second) == 4000 and {*range(0, 3990, 10)} <= {*first} and len(first) < 800
