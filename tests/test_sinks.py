@@ -79,3 +79,13 @@ def test_stamp_replaces_column_in_any_case(spark):
     assert [tuple(r) for r in out.collect()] == [(1, D7), (1, D7)]
     with pytest.raises(ValueError):
         stamp_load_date(df, None)
+
+
+def test_compaction_spreads_days_over_tasks(spark, scratch, monkeypatch):
+    path, asked = os.path.join(scratch, "t"), []
+    _table(spark, [(i, D6 if i % 2 else D7) for i in range(40)]).write.partitionBy("data_atualizacao").parquet(path)
+    frame = type(spark.range(0))
+    spread = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, *by: asked.append(by[0]) or spread(self, *by))
+    assert sinks.compact_partitions(spark, path, "data_atualizacao", 3).count() == 40
+    assert asked == [6]
