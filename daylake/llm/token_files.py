@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from string import punctuation
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +28,26 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from daylake.llm.common import shipped, tasks
-from daylake.llm.hashing import kept, ranges
+from daylake.llm.hashing import IS_SPACE, kept, ranges
 from daylake.session import read_table, work_dir
 
 END_ID = 1
 CACHED_WORDS = 500_000
 JOINED_WORDS = 1000
-SLICE_BYTES = 4_000_000  # long slices repeat more of their words
-LENGTH_OF = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1  # by control byte, four lengths
-MASK_OF = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+SLICE_BYTES = 8_000_000  # long slices repeat more of their words
+LENGTHS_OF = (1 + (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)).astype(np.uint8).view("V4")[:, 0]  # four a control byte
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+IS_LETTER = np.isin(LOWER, list(ascii_lowercase.encode()))
+IS_MARK = np.isin(np.arange(256), list(punctuation.encode()))
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    at = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=at[1:])
+    return at
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -56,29 +61,42 @@ def _flat(column: pa.Array, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _places(sizes: np.ndarray) -> np.ndarray:
-    """For values of groups of `sizes`, their places when each group starts at a multiple of four."""
-    return np.arange(sizes.sum()) + np.repeat(_offsets(-sizes % 4)[:-1], sizes)
+def _used(sizes: np.ndarray) -> np.ndarray:
+    """Which places hold a value when each group of `sizes` values starts at a multiple of four."""
+    ends = 4 * np.cumsum(-(-sizes // 4))
+    used = np.ones(ends[-1] if len(ends) else 0, bool)
+    for k in (1, 2, 3):
+        used[ends[-sizes % 4 >= k] - k] = False
+    return used
 
 
 def encode(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Code groups of `sizes` values: control bytes, data bytes and the offsets of the groups in both."""
-    values = values.astype("<u4")
-    length = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    groups = -(-sizes // 4)
-    codes = np.zeros(4 * groups.sum(), np.uint8)
-    codes[_places(sizes)] = length - 1
-    control = (codes.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(1, dtype=np.uint8)
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]]
-    return control, data, _offsets(groups), _offsets(length)[_offsets(sizes)]
+    length = np.ones(len(values), np.uint8)
+    for most in (0xFF, 0xFFFF, 0xFFFFFF):
+        length += values > most
+    used = _used(sizes)
+    codes = np.zeros(len(used), np.uint8)
+    codes[used] = length - 1
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    at = _offsets(length)
+    data = np.empty(at[-1], np.uint8)
+    data[at[:-1]] = values.astype(np.uint8)
+    for k in (1, 2, 3):
+        longer = np.flatnonzero(length > k)
+        data[at[longer] + k] = (values[longer] >> 8 * k).astype(np.uint8)
+    return control, data, _offsets(-(-sizes // 4)), at[_offsets(sizes)]
 
 
 def decode(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The values of groups of `sizes` whose control and data bytes lie end to end."""
-    length = LENGTH_OF[control].reshape(-1)[_places(sizes)]
+    length = LENGTHS_OF[control].view(np.uint8)[_used(sizes)]
     starts = _offsets(length)[:-1]
-    padded = np.concatenate([data, np.zeros(3, np.uint8)])
-    return np.lib.stride_tricks.sliding_window_view(padded, 4)[starts].view("<u4")[:, 0] & MASK_OF[length]
+    values = data[starts].astype(np.uint32)
+    for k in (1, 2, 3):
+        longer = np.flatnonzero(length > k)
+        values[longer] |= data[starts[longer] + k].astype(np.uint32) << 8 * k
+    return values
 
 
 class WordTokenizer:
@@ -89,6 +107,12 @@ class WordTokenizer:
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         one, *parts = (e.ids for e in self._library_ids(["Abc.,", "abc", ".,"]))
         self.parts_words = one == [*parts[0], *parts[1]]  # lowers case and parts letters from marks
+        self.added = [t.content.lower().encode() for t in self.library.get_added_tokens_decoder().values()]
+        # The same model without the steps that change nothing about words of a to z, which take half of the time.
+        self.plain = Tokenizer(self.library.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        if self.plain.encode("plain words").ids != self.library.encode("plain words", add_special_tokens=False).ids:
+            self.plain = self.library
         self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
         for token, i in self.library.get_vocab().items():
             self.ends_word[i] = token.endswith("</w>")
@@ -97,6 +121,33 @@ class WordTokenizer:
     def _library_ids(self, texts: list[str]):
         return self.library.encode_batch_fast(texts, add_special_tokens=False)
 
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in a row, and how many there are up to the end of each text.
+
+        Capitals A to Z are lowered and marks that follow a letter start a word of
+        their own. The tokenizer does the same itself, so this only makes fewer
+        words differ. All texts are cut at once, as bytes.
+        """
+        texts = pc.fill_null(texts, "").cast(pa.binary())
+        at = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0]:at[-1]]
+        at = at - at[0]
+        inside = ~IS_SPACE[data]
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        low = LOWER[data]
+        lowered = low.tobytes()
+        if self.parts_words and not any(t in lowered for t in self.added):
+            first[1:] |= IS_LETTER[data[:-1]] & IS_MARK[data[1:]]
+            # An accent that follows may join the small letter but not the capital.
+            data = np.where(np.append(data[1:], 0) < 128, low, data)
+        starts_text = at[:-1][np.diff(at) > 0]
+        first[starts_text] = inside[starts_text]
+        starts, spaces = np.flatnonzero(first), np.flatnonzero(~inside)
+        offsets = np.append(starts - np.searchsorted(spaces, starts), len(data) - len(spaces)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+        return words, np.searchsorted(starts, at[1:])
+
     def _parted(self, word: str) -> tuple[str, str]:
         """A word of letters in lower case, and the marks after it; other words whole.
 
@@ -110,11 +161,9 @@ class WordTokenizer:
             return low, word[len(core):]
         return word, ""
 
-    def _packed(self, words: list[str]) -> list[bytes]:
+    def _packed(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
         """The ids of each word; words of letters go to the library in one text, which costs half as much."""
-        if not words:
-            return []
-        ids = np.array(self._library_ids([" ".join(words)])[0].ids, self.dtype)
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize
         if len(ends) != len(words):  # some word is more than one to the tokenizer
             return [np.array(e.ids, self.dtype).tobytes() for e in self._library_ids(words)]
@@ -123,35 +172,40 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Put the ids of new words into the cache."""
-        if len(self.cache) >= CACHED_WORDS:
-            self.cache = {}
         cache = self.cache
-        cache[""] = b""  # stands before white space at the start of a text
+        cache[""] = b""  # the marks of a word without any
+        self._store([w for w in words if w.isascii() and w.isalpha() and w.islower()], self.plain)
+        words = [w for w in words if w not in cache]
         parted = [*map(self._parted, words)]
-        letters, others = set(), set()
+        letters, others = {}, {}  # dictionaries for their order: words learned together lie together in memory
         for (core, marks), word in zip(parted, words):
-            (letters if marks or core is not word else others).add(core)
-            others.add(marks)
-        letters, others = [*(letters - cache.keys())], [*(others - cache.keys())]
-        for a in range(0, len(letters), JOINED_WORDS):
-            cache.update(zip(letters[a:a + JOINED_WORDS], self._packed(letters[a:a + JOINED_WORDS])))
+            (letters if marks or core is not word else others)[core] = None
+            others[marks] = None
+        self._store([w for w in letters if w not in cache], self.library)
+        others = [w for w in others if w not in cache]
         for p, e in zip(others, self._library_ids(others)):
             cache[p] = np.array(e.ids, self.dtype).tobytes()
         cache.update(zip(words, [cache[core] + cache[marks] for core, marks in parted]))
 
+    def _store(self, words: list[str], tokenizer: Tokenizer) -> None:
+        """Put the ids of words of letters into the cache."""
+        for a in range(0, len(words), JOINED_WORDS):
+            self.cache.update(zip(words[a:a + JOINED_WORDS], self._packed(words[a:a + JOINED_WORDS], tokenizer)))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and the number of ids of each text."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = words.flatten().dictionary_encode()
+        words, ends = self._words(texts)
+        coded = words.dictionary_encode()
         distinct, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         found = [*map(self.cache.get, distinct)]
         if None in found:
+            if len(self.cache) >= CACHED_WORDS:  # words in use are likely to come again
+                self.cache = {w: f for w, f in zip(distinct, found) if f is not None}
             self._learn([w for w, f in zip(distinct, found) if f is None])
             found = [self.cache[w] if f is None else f for w, f in zip(distinct, found)]
         found.append(np.array([END_ID], self.dtype).tobytes())
         ids = np.frombuffer(b"".join(found), self.dtype)
         length = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
-        ends = np.cumsum(words.value_lengths().to_numpy())
         which = np.insert(which, ends, len(distinct))  # the end id comes after the last word of each text
         sizes = length[which]
         at = _offsets(sizes)

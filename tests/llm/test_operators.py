@@ -133,6 +133,17 @@ def test_joined_words_are_encoded_as_the_library_does():
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
+def test_capitals_and_marks_add_no_words_to_learn():
+    tokenizer = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made up for the test: an accent that only joins a small j, and an added token inside a text.
+    made_up = ["Word, WORD. word", "J\u030c. j\u030c", "It's wORD<|endoftext|>, WORD"]
+    for text in made_up:
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == [*tokenizer.library.encode(text, add_special_tokens=False).ids, 1]
+    tokenizer.cache = {}
+    tokenizer.encode(pa.array(made_up[:1]))
+    assert set(tokenizer.cache) == {"word", ",", ".", ""}
+
+
 def test_variable_length_code_round_trip():
     sizes = np.array([0, 1, 4, 5, 0, 9])
     values = (2 ** np.random.default_rng(0).integers(0, 32, 19)).astype(np.uint32)
