@@ -32,12 +32,17 @@ def test_late_events_are_dropped_in_one_pass(spark, scratch):
     assert spark.read.parquet(out).where("window_start IS NULL").count() == 0
 
 
+def csv_landings(spark, *rows):
+    """Landings (file_id, key, text) of one day, each an hour after the one before."""
+    day = dt.date(2024, 3, 1)
+    return spark.createDataFrame(
+        [(i, "d", key, day, dt.datetime(2024, 3, 2, i), bytearray(f"header\n{text}".encode())) for i, key, text in rows],
+        "file_id long, dataset string, object_key string, export_date date, landed_at timestamp, body binary")
+
+
 def test_relanded_keys_are_replaced_without_a_folder_each(spark, scratch):
     def landings(*rows):
-        day = dt.date(2024, 3, 1)
-        return spark.createDataFrame(
-            [(i, "d", key, day, dt.datetime(2024, 3, 2, i), bytearray(f"header\n{text}".encode())) for i, key, text in rows],
-            "file_id long, dataset string, object_key string, export_date date, landed_at timestamp, body binary")
+        return csv_landings(spark, *rows)
 
     table = f"{scratch}/table"
     process = landing._csv_batch(table, "d")
@@ -48,3 +53,12 @@ def test_relanded_keys_are_replaced_without_a_folder_each(spark, scratch):
     assert sorted(r.App_ID for r in got) == ["d", "e"]
     day = f"{table}/{CSV_LOAD_DATE_COL}=2024-03-01"
     assert sorted(os.listdir(day)) == ["batch_id=0", "batch_id=1"]
+
+
+def test_the_latest_landing_counts_in_whatever_batch_it_comes(spark, scratch):
+    table = f"{scratch}/table"
+    process = landing._csv_batch(table, "d")
+    process(csv_landings(spark, (3, "k", "latest\n"), (2, "k", "second\n")), 0)
+    process(csv_landings(spark, (1, "k", "first\n")), 1)
+    got = landing.read_ingested(spark, table, APP_EVENT_COLUMNS, CSV_LOAD_DATE_COL).collect()
+    assert [r.App_ID for r in got] == ["latest"]
